@@ -20,3 +20,8 @@ def snapshot(inventory: DataFrame, dt: str | None = None) -> DataFrame:
     """
     cond = F.col("dt") == (F.lit(dt) if dt is not None else latest_dt(inventory))
     return inventory.where(cond).dropDuplicates(["entity_id"])
+
+
+def all_snapshots(inventory: DataFrame) -> DataFrame:
+    """Every snapshot row once: rows equal in (entity_id, dt) are copies."""
+    return inventory.dropDuplicates(["entity_id", "dt"])

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from ..model import Rule, RuleSetError
 from ..operators import links as L
-from ..operators.inventory import snapshot
+from ..operators.inventory import all_snapshots, snapshot
 from ..operators.profile import merge_records, prefixed
 from ..operators.records import current_records
 from ..operators.reshape import unpivot_context
@@ -45,14 +45,20 @@ def build_profile(
     tables: Sequence[str] = tuple(SOURCES),
     keep_orphans: bool = False,
     match_source: bool = True,
+    every_snapshot: bool = False,
 ) -> DataFrame:
     """One row per linked device of snapshot ``dt``: prefixed inventory columns plus
-    one value per source column, chosen from the device's linked records."""
+    one value per source column, chosen from the device's linked records.
+
+    ``every_snapshot``: one row per linked device and snapshot instead. The merged
+    records do not depend on the snapshot, so they are computed once and joined
+    to all snapshot rows.
+    """
     merged = merge_records(
         device_links(catalog), source_records(catalog, tables), SOURCES,
         keep_orphans=keep_orphans, match_source=match_source,
     )
-    inv = snapshot(catalog(INVENTORY), dt)
+    inv = all_snapshots(catalog(INVENTORY)) if every_snapshot else snapshot(catalog(INVENTORY), dt)
     inv = inv.select("entity_id", *prefixed(inv, INVENTORY, exclude=["entity_id"]))
     profile = inv.join(merged, "entity_id", "inner")
     if keep_orphans:
@@ -79,13 +85,13 @@ def declared_sources(entity_type: str, rules: Sequence[Rule]) -> list[str]:
 
 def wide_context(
     catalog: Catalog, entity_type: str = DEVICE, dt: str | None = None,
-    rules: Sequence[Rule] | None = None,
+    rules: Sequence[Rule] | None = None, every_snapshot: bool = False,
 ) -> tuple[DataFrame, list[Rule]]:
     """Profile of the type's declared sources with one column per rule added."""
     if rules is None:
         rules = rule_sets(catalog).get(entity_type, [])
     rules = list(rules)
-    profile = build_profile(catalog, dt, declared_sources(entity_type, rules))
+    profile = build_profile(catalog, dt, declared_sources(entity_type, rules), every_snapshot=every_snapshot)
     validate_rules(profile, rules, reserved=INVENTORY_COLUMNS)
     return apply_rules(profile, rules), rules
 
@@ -95,9 +101,9 @@ def key_value_context(catalog: Catalog, entity_type: str = DEVICE, dt: str | Non
     return unpivot_context(wide, [r.name for r in rules])
 
 
-def consumer_rows(catalog: Catalog, dt: str | None = None) -> DataFrame:
+def consumer_rows(catalog: Catalog, dt: str | None = None, every_snapshot: bool = False) -> DataFrame:
     """Snapshot inventory rows of linked devices with every device attribute as a column."""
-    wide, rules = wide_context(catalog, DEVICE, dt)
+    wide, rules = wide_context(catalog, DEVICE, dt, every_snapshot=every_snapshot)
     inv = [F.col(f"{INVENTORY}_{c}").alias(c) for c in INVENTORY_COLUMNS if c != "entity_id"]
     return wide.select("entity_id", *inv, *[F.col(r.name) for r in rules])
 

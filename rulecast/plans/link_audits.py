@@ -141,10 +141,10 @@ def source_coverage(spark: SparkSession, base: str, dt: str | None = None) -> Da
         .join(snap, "entity_id", "left_semi")
     )
     counts = resolved.groupBy("source").agg(F.count(F.lit(1)).alias("n_devices"))
-    n_snapshot = snap.agg(F.count(F.lit(1)).alias("n_snapshot"))
+    n_snapshot = snap.select(F.count(F.lit(1))).scalar()
     names = spark.createDataFrame([(s,) for s in SOURCES], "source string")
     return (
-        names.join(counts, "source", "left").crossJoin(n_snapshot)
+        names.join(counts, "source", "left").withColumn("n_snapshot", n_snapshot)
         .select(
             "source",
             F.coalesce("n_devices", F.lit(0)).alias("n_devices"),
