@@ -240,7 +240,7 @@ def sample_entities(df: DataFrame, fraction: float, seed: int) -> DataFrame:
     the same sample under any partitioning, and links and inventory rows of one
     device are kept or dropped together.
     """
-    u = (F.xxhash64(F.lit(seed), F.col("entity_id")) & F.lit(0x7FFFFFFFFFFFFFFF)) / F.lit(float(2**63))
+    u = F.xxhash64(F.lit(seed), F.col("entity_id")).bitwiseAND(F.lit(0x7FFFFFFFFFFFFFFF)) / F.lit(float(2**63))
     return df.where(u < F.lit(fraction))
 
 
