@@ -12,6 +12,8 @@ from functools import cache
 from pathlib import Path
 
 _HERE = Path(__file__).parent
+# Statements live beside the code of their query: batch plans here, streaming jobs in ../streaming.
+_FOLDERS = (_HERE, _HERE.parent / "streaming")
 
 PROFILE = (("merged", "linked_records"), ("profile", "device_profile"))
 CONSUMER = PROFILE + (("cv", "consumer_view"),)
@@ -20,7 +22,11 @@ CONTEXT = CONSUMER + (("bc", "business_context"),)
 
 @cache
 def statement(name: str) -> str:
-    return (_HERE / f"{name}.sql").read_text()
+    for folder in _FOLDERS:
+        path = folder / f"{name}.sql"
+        if path.exists():
+            return path.read_text()
+    raise FileNotFoundError(f"no statement {name}.sql")
 
 
 def compose(bindings, name: str) -> str:
