@@ -11,12 +11,12 @@ the rule table (configuration) reaches the driver.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..model import Rule, RuleSetError
+from ..model import Rule, RuleSetError, Source
 from ..operators import links as L
 from ..operators.inventory import all_snapshots, snapshot
 from ..operators.profile import merge_records, prefixed
@@ -39,6 +39,27 @@ def source_records(catalog: Catalog, tables: Sequence[str]) -> dict[str, DataFra
     return {t: current_records(catalog(t), SOURCES[t]) for t in tables}
 
 
+def profile_from(
+    inventory: DataFrame,
+    links: DataFrame,
+    records: Mapping[str, DataFrame],
+    sources: Mapping[str, Source],
+    inventory_table: str = INVENTORY,
+    keep_orphans: bool = False,
+    match_source: bool = True,
+) -> DataFrame:
+    """Profile of any entity type from DataFrames: ``inventory`` has one row per
+    entity keyed ``entity_id``; ``links`` is (entity_id, source, raw_id);
+    ``records`` maps each source table to its current records. Inventory columns
+    are prefixed with ``inventory_table``, source columns with their table."""
+    merged = merge_records(links, records, sources, keep_orphans=keep_orphans, match_source=match_source)
+    inv = inventory.select("entity_id", *prefixed(inventory, inventory_table, exclude=["entity_id"]))
+    profile = inv.join(merged, "entity_id", "inner")
+    if keep_orphans:
+        profile = profile.unionByName(merged.where(F.col("entity_id").isNull()), allowMissingColumns=True)
+    return profile.select(*inv.columns, *[c for c in merged.columns if c != "entity_id"])
+
+
 def build_profile(
     catalog: Catalog,
     dt: str | None = None,
@@ -54,17 +75,9 @@ def build_profile(
     records do not depend on the snapshot, so they are computed once and joined
     to all snapshot rows.
     """
-    merged = merge_records(
-        device_links(catalog), source_records(catalog, tables), SOURCES,
-        keep_orphans=keep_orphans, match_source=match_source,
-    )
     inv = all_snapshots(catalog(INVENTORY)) if every_snapshot else snapshot(catalog(INVENTORY), dt)
-    inv = inv.select("entity_id", *prefixed(inv, INVENTORY, exclude=["entity_id"]))
-    profile = inv.join(merged, "entity_id", "inner")
-    if keep_orphans:
-        orphan_row = merged.where(F.col("entity_id").isNull())
-        profile = profile.unionByName(orphan_row, allowMissingColumns=True)
-    return profile.select(*inv.columns, *[c for c in merged.columns if c != "entity_id"])
+    return profile_from(inv, device_links(catalog), source_records(catalog, tables), SOURCES,
+                        keep_orphans=keep_orphans, match_source=match_source)
 
 
 def rule_sets(catalog: Catalog) -> dict[str, list[Rule]]:
