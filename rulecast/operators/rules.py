@@ -92,8 +92,7 @@ def check_rules(
             statuses.append(RESERVED)
         else:
             try:
-                candidate = df.select("*", F.expr(r.expression).alias(r.name))
-                candidate.schema
+                df.select(F.expr(r.expression).alias(r.name)).schema
             except (AnalysisException, ParseException):
                 statuses.append(UNRESOLVED)
             else:

@@ -1,0 +1,180 @@
+"""Golden results of the enrichment prototype's sample, and its edge cases."""
+
+import pytest
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+from rulecast.model import Rule, RuleSetError
+from rulecast.operators.reshape import pivot_context, unpivot_context
+from rulecast.operators.rules import apply_rules, check_rules, validate_rules
+from rulecast.plans.enrichment import profile_from
+
+from . import sample as S
+
+NAMES = [r.name for r in S.RULES]
+
+
+def enrich(spark, rules=S.RULES, **kw):
+    inventory, links, records = S.tables(spark, **{k: v for k, v in kw.items() if k in ("assets", "hosts", "ids", "links")})
+    opts = {k: v for k, v in kw.items() if k in ("keep_orphans", "match_source")}
+    profile = profile_from(inventory, links, records, S.SOURCES, inventory_table=S.INVENTORY, **opts)
+    validate_rules(profile, rules)
+    return profile, apply_rules(profile, rules)
+
+
+def attributes(wide, names=NAMES):
+    return {r["entity_id"]: tuple(r[n] for n in names) for r in wide.select("entity_id", *names).collect()}
+
+
+def test_golden_wide_context(spark):
+    profile, wide = enrich(spark)
+    assert profile.count() == 5
+    assert len(profile.columns) == 1 + 5 + 6 + 2
+    assert attributes(wide) == S.EXPECTED
+
+
+def test_golden_key_values_and_consumer_view(spark):
+    _, wide = enrich(spark)
+    kv = unpivot_context(wide, NAMES)
+    assert kv.count() == 20
+    assert set(kv.columns) == {"entity_id", "column_name", "value"}
+    back = pivot_context(kv, NAMES)
+    assert attributes(back) == S.EXPECTED
+    inventory, _, _ = S.tables(spark)
+    view = inventory.join(back, "entity_id")
+    assert view.count() == 5 and len(view.columns) == 10
+
+
+def _asset(raw_id, os, serial="ASST29999S", cls="NULL"):
+    return (raw_id, "h.example", "example", serial, os, cls, "NULL")
+
+
+@pytest.mark.parametrize("os,device_type,criticality", [
+    ("Cisco Server OS", "Network", "Undefined"),   # network is tested before server
+    ("Ubuntu Desktop", "User Device", "High"),
+    ("VMware ESXi 7", "Server", "Medium"),
+    ("windows 10", "Other", "Undefined"),           # exact names are case-sensitive
+    ("Windows 10 ", "Other", "Undefined"),
+])
+def test_pattern_rule_branches(spark, os, device_type, criticality):
+    assets = [_asset(f"service_now_{i}", os) for i in range(5)]
+    _, wide = enrich(spark, assets=assets)
+    got = attributes(wide, ["device_type", "criticality"])
+    assert set(got.values()) == {(device_type, criticality)}
+
+
+def test_source_priority_prefers_present_asset_class(spark):
+    assets = [_asset(f"service_now_{i}", "Windows 10", cls="Laptop") for i in range(5)]
+    _, wide = enrich(spark, assets=assets)
+    assert set(attributes(wide, ["class_name"]).values()) == {("Laptop",)}
+
+
+def test_raw_ids_colliding_across_sources(spark):
+    links = [("00005B", S.ASSET, "1"), ("00005D", S.HOST, "1")]
+    assets = [_asset("1", "Windows 10")]
+    hosts = [("1", "Server", "h1")]
+    _, wide = enrich(spark, assets=assets, hosts=hosts, links=links)
+    got = attributes(wide, ["device_type", "class_name"])
+    assert got == {"00005B": ("User Device", "Unknown"), "00005D": ("Other", "Server")}
+    _, loose = enrich(spark, assets=assets, hosts=hosts, links=links, match_source=False)
+    assert attributes(loose, ["device_type", "class_name"]) == {
+        "00005B": ("User Device", "Server"), "00005D": ("User Device", "Server")}
+
+
+def test_orphans_only_with_keep_orphans(spark):
+    assets = S.ASSET_ROWS + [_asset("service_now_9", "Windows 7")]
+    hosts = S.HOST_ROWS + [("qualys_9", "Printer", "p9")]
+    profile, wide = enrich(spark, assets=assets, hosts=hosts)
+    assert attributes(wide) == S.EXPECTED
+    profile, wide = enrich(spark, assets=assets, hosts=hosts, keep_orphans=True)
+    got = attributes(wide)
+    assert len(got) == 6 and got[None][0] == "User Device" and got[None][3] == "Printer"
+    assert unpivot_context(wide, NAMES).count() == 24
+
+
+def test_columns_chosen_independently_and_deterministically(spark):
+    links = [("00005B", S.ASSET, "a1"), ("00005B", S.ASSET, "a2")]
+    assets = [("a1", "f1", "d", None, "Windows 10", "NULL", "NULL"),
+              ("a2", "f2", "d", "ASST20019S", "Server 2019", "NULL", "NULL")]
+    for parts in (1, 3, 7):
+        inventory, link_df, records = S.tables(spark, assets=assets, links=links)
+        records = {k: v.repartition(parts) for k, v in records.items()}
+        profile = profile_from(inventory, link_df.repartition(parts), records, S.SOURCES, inventory_table=S.INVENTORY)
+        row = profile.first()
+        assert row["r_service_now_asset_os"] == "Windows 10"          # from the lower id
+        assert row["r_service_now_asset_serial_number"] == "ASST20019S"  # lower id has a real NULL
+
+
+def test_null_marker_is_a_value(spark):
+    links = [("00005B", S.ASSET, "a1"), ("00005B", S.ASSET, "a2")]
+    assets = [("a1", "f1", "d", "s", "NULL", "NULL", "NULL"), ("a2", "f2", "d", "s", "Windows 10", "NULL", "NULL")]
+    _, wide = enrich(spark, assets=assets, links=links)
+    assert attributes(wide, ["device_type"]) == {"00005B": ("Other",)}
+
+
+def test_unlinked_and_dangling_entities(spark):
+    links = [(e, S.ASSET, f"service_now_{i}") for i, e in enumerate(S.IDS[:3])] + [("000060", S.ASSET, "missing")]
+    _, wide = enrich(spark, links=links)
+    got = attributes(wide)
+    assert "000061" not in got
+    assert got["000060"] == ("Other", "Undefined", "Engineers", "Unknown")
+
+
+def test_typed_rules_round_trip(spark):
+    rules = S.RULES + [Rule("n_chars", "length(r_service_now_asset_os)", S.DECLARED),
+                       Rule("nothing", "CAST(NULL AS STRING)", ())]
+    _, wide = enrich(spark, rules=rules)
+    names = NAMES + ["n_chars", "nothing"]
+    kv = unpivot_context(wide, names)
+    assert kv.schema["value"].dataType == T.StringType()
+    assert kv.count() == 5 * len(names)
+    assert kv.where((F.col("column_name") == "nothing") & F.col("value").isNull()).count() == 5
+    back = pivot_context(kv, names, types={"n_chars": T.IntegerType()})
+    assert back.schema["n_chars"].dataType == T.IntegerType()
+    assert {r["n_chars"] for r in back.collect()} == {10, 4, 36}
+
+
+def test_empty_inputs_keep_the_schema(spark):
+    _, wide = enrich(spark, assets=[], hosts=[], links=[], ids=[])
+    kv = unpivot_context(wide, NAMES)
+    assert wide.count() == 0 and kv.count() == 0
+    assert set(NAMES) <= set(wide.columns)
+    assert pivot_context(kv, NAMES).columns == ["entity_id", *NAMES]
+
+
+def test_rule_overwriting_a_source_column_is_seen_by_later_rules(spark):
+    rules = [Rule("r_service_now_asset_os", "'Windows 7'", S.DECLARED)] + S.RULES
+    inventory, links, records = S.tables(spark)
+    profile = profile_from(inventory, links, records, S.SOURCES, inventory_table=S.INVENTORY)
+    wide = apply_rules(profile, rules)
+    assert {r["device_type"] for r in wide.collect()} == {"User Device"}
+
+
+@pytest.mark.parametrize("rules,culprit,status", [
+    ([Rule("a", "1"), Rule("a", "2")], "a", "duplicate_name"),
+    ([Rule("a", "b"), Rule("b", "1")], "a", "unresolved"),
+    ([Rule("a", "explode(array(1, 2))")], "a", "not_scalar"),
+    ([Rule("a", "count(*)")], "a", "not_scalar"),
+    ([Rule("ip", "1")], "ip", "reserved_name"),
+    ([Rule("a", "nosuchfunction(1)")], "a", "unresolved"),
+])
+def test_bad_rules_are_rejected_by_name(spark, rules, culprit, status):
+    inventory, links, records = S.tables(spark)
+    profile = profile_from(inventory, links, records, S.SOURCES, inventory_table=S.INVENTORY)
+    assert status in check_rules(profile, rules, reserved=("ip",))
+    with pytest.raises(RuleSetError, match=f"'{culprit}'"):
+        validate_rules(profile, rules, reserved=("ip",))
+
+
+def test_window_rules_are_allowed(spark):
+    inventory, links, records = S.tables(spark)
+    profile = profile_from(inventory, links, records, S.SOURCES, inventory_table=S.INVENTORY)
+    rules = [Rule("rank", "row_number() OVER (ORDER BY entity_id)")]
+    assert check_rules(profile, rules) == ["ok"]
+
+
+def test_inventory_only_rules_scan_no_source(spark):
+    inventory, links, _ = S.tables(spark)
+    profile = profile_from(inventory, links, {}, {}, inventory_table=S.INVENTORY)
+    wide = apply_rules(profile, [Rule("octet", "split(ge_device_inventory_ip, '[.]')[3]", (S.INVENTORY,))])
+    assert sorted(r["octet"] for r in wide.collect()) == ["1", "2", "3", "4", "5"]
