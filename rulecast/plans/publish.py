@@ -86,6 +86,4 @@ def refresh_stored_profile(spark: SparkSession, base: str, table_root: str, dt:
         since = stored.select(F.max("_since")).first()[0]
         changed = changed_entity_profiles(spark, base, dt, since=since.isoformat(sep=" "))
         merged = stored.drop("_since").join(changed.select("entity_id"), "entity_id", "left_anti").unionByName(changed)
-    target = sinks.new_version(table_root)
-    merged.withColumn("_since", F.lit(started).cast("timestamp_ntz")).write.mode("errorifexists").parquet(target)
-    return target
+    return sinks.write_version(merged.withColumn("_since", F.lit(started).cast("timestamp_ntz")), table_root)

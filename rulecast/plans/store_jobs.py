@@ -3,8 +3,6 @@ publishing new context into it."""
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,6 +11,7 @@ from ..operators import store as S
 from ..operators.inventory import latest_dt, snapshot
 from ..operators.reshape import pivot_context
 from ..operators.rules import load_rules
+from ..sources import sinks
 from ..sources.devices import INVENTORY, RULES, STORE
 from ..sources.tables import Catalog, read_table
 from .enrichment import DEVICE, all_types_context
@@ -167,13 +166,12 @@ def context_store_upsert(spark: SparkSession, base: str, dt: str | None = None)
     )
 
 
-def write_current_context(df: DataFrame, table_root: str) -> str:
-    """Write a complete new version of the current-context table in one job commit.
+def write_current_context(spark: SparkSession, base: str, table_root: str, dt: str | None = None) -> str:
+    """Replace the current-context table in one commit: the upserted rows are written
+    as a new version, which readers see only once it is recorded as committed."""
+    return sinks.write_version(context_store_upsert(spark, base, dt), table_root)
 
-    Each run writes its own ``version=<id>`` folder; a version is readable only
-    once its ``_SUCCESS`` marker exists, so readers never see a half-written table.
-    Returns the version folder.
-    """
-    version = f"{table_root.rstrip('/')}/version={uuid.uuid4().hex}"
-    df.write.mode("errorifexists").parquet(version)
-    return version
+
+def read_current_context(spark: SparkSession, table_root: str) -> DataFrame | None:
+    folder = sinks.latest_version(spark, table_root)
+    return None if folder is None else spark.read.parquet(folder)

@@ -21,28 +21,50 @@ def overwrite_partitions(df: DataFrame, path: str, *partition_by: str) -> None:
      .partitionBy(*partition_by).parquet(path))
 
 
+def _progress(path: str) -> str:
+    # a leading underscore keeps the progress log out of readers of the table itself
+    return f"{path.rstrip('/')}/_committed"
+
+
+def mark_committed(spark: SparkSession, path: str, column: str, value: str) -> None:
+    """Record that partition ``column=value`` of ``path`` has been committed."""
+    (spark.createDataFrame([(column, value)], "column string, value string")
+     .coalesce(1).write.mode("append").parquet(_progress(path)))
+
+
 def completed_partitions(spark: SparkSession, path: str, column: str) -> set[str]:
-    """Values of ``column`` whose ``<path>/<column>=<value>`` folder holds a job-commit
-    marker. Listing goes through Spark's file source, so it works on any file system."""
+    """Values of ``column`` whose partitions of ``path`` are recorded as committed."""
     try:
-        marks = spark.read.format("binaryFile").load(f"{path.rstrip('/')}/{column}=*/_SUCCESS").select("path")
+        log = spark.read.schema("column string, value string").parquet(_progress(path))
+        rows = log.where(F.col("column") == column).select("value").distinct().collect()
     except Exception as e:
         if "PATH_NOT_FOUND" in str(e) or "does not exist" in str(e):
             return set()
         raise
-    prefix = f"{column}="
-    return {p.split(prefix, 1)[1].split("/", 1)[0] for (p,) in marks.collect()}
+    return {r[0] for r in rows}
 
 
 def write_partition(df: DataFrame, path: str, column: str, value: str) -> None:
-    """Write one partition as its own job; its ``_SUCCESS`` marker records completion."""
+    """Write one partition as its own job, then record it as committed. A stop
+    between the two only means the partition is written again, identically."""
     df.drop(column).write.mode("overwrite").parquet(f"{path.rstrip('/')}/{column}={value}")
+    mark_committed(df.sparkSession, path, column, value)
 
 
-def new_version(table_root: str) -> str:
-    """Folder for a complete new version of a table, ordered by creation time."""
+def new_version(table_root: str) -> tuple[str, str]:
+    """(version id, folder) for a complete new version of a table, ordered by creation time."""
     stamp = _dt.datetime.now(_dt.timezone.utc).strftime("%Y%m%d%H%M%S%f")
-    return f"{table_root.rstrip('/')}/version={stamp}-{uuid.uuid4().hex[:8]}"
+    version = f"{stamp}-{uuid.uuid4().hex[:8]}"
+    return version, f"{table_root.rstrip('/')}/version={version}"
+
+
+def write_version(df: DataFrame, table_root: str) -> str:
+    """Write ``df`` as a new version and record it committed; readers use the newest
+    committed version, so a half-written one is never read. Returns the folder."""
+    version, folder = new_version(table_root)
+    df.write.mode("errorifexists").parquet(folder)
+    mark_committed(df.sparkSession, table_root, "version", version)
+    return folder
 
 
 def latest_version(spark: SparkSession, table_root: str) -> str | None:
