@@ -15,9 +15,11 @@ def current_records(df: DataFrame, source: Source, with_versions: bool = False)
     rid = source.id_column
     if source.version_column is None:
         return df.dropDuplicates([rid])
-    others = [c for c in df.columns if c != rid]
-    aggs = [F.max_by(F.struct(*others), F.col(source.version_column)).alias("_newest")]
+    # One max_by per column (each takes the newest version's value, NULL included)
+    # rather than one over a struct of all columns: Catalyst then prunes the
+    # columns a job does not use all the way down to the scan.
+    version = F.col(source.version_column)
+    aggs = [F.max_by(F.col(c), version).alias(c) for c in df.columns if c != rid]
     if with_versions:
         aggs.append(F.count_distinct(source.version_column).alias("versions"))
-    out = df.groupBy(rid).agg(*aggs)
-    return out.select(rid, "_newest.*", *(["versions"] if with_versions else []))
+    return df.groupBy(rid).agg(*aggs)
