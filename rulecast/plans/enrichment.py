@@ -21,7 +21,7 @@ from ..operators import links as L
 from ..operators.inventory import all_snapshots, snapshot
 from ..operators.profile import merge_records, prefixed
 from ..operators.records import current_records
-from ..operators.reshape import unpivot_context
+from ..operators.reshape import as_text, unpivot_context
 from ..operators.rules import apply_rules, load_rule_sets, required_sources, validate_rules
 from ..sources.devices import INVENTORY, INVENTORY_COLUMNS, RECORDS, RULES, SOURCES
 from ..sources.tables import Catalog
@@ -122,19 +122,39 @@ def consumer_rows(catalog: Catalog, dt: str | None = None, every_snapshot: bool
 
 
 def all_types_context(catalog: Catalog, dt: str | None = None) -> DataFrame:
-    """Key-value context of every entity type, each from its own rules and sources."""
-    parts = []
-    for entity_type, rules in sorted(rule_sets(catalog).items()):
-        wide, rules = wide_context(catalog, entity_type, dt, rules)
-        kv = unpivot_context(wide, [r.name for r in rules])
-        parts.append(kv.select(F.lit(entity_type).alias("entity_type"), *kv.columns))
-    if not parts:
+    """Key-value context of every entity type, each from its own rules and sources.
+
+    One plan for all types: the records are merged once over the union of the
+    declared sources (each profile column is chosen independently, so a type's
+    columns equal those of its own merge), every source is scanned once, and
+    the rows of all types are produced by a single unpivot. Each type's rules
+    are validated against a profile holding only the inventory and its own
+    declared sources, and its results are renamed apart before the next type's
+    rules run, so no rule sees another type's columns or results.
+    """
+    sets = sorted(rule_sets(catalog).items())
+    if not sets:
         return catalog.spark.createDataFrame(
             [], "entity_type string, entity_id string, column_name string, value string")
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    declared = {t: declared_sources(t, rules) for t, rules in sets}
+    union = [s for s in SOURCES if any(s in d for d in declared.values())]
+    wide = build_profile(catalog, dt, union)
+    inventory_cols = [c for c in wide.columns if c == "entity_id" or c.startswith(f"{INVENTORY}_")]
+    outputs = []
+    for i, (entity_type, rules) in enumerate(sets):
+        own = [c for c in wide.columns if any(c.startswith(f"{t}_") for t in declared[entity_type])]
+        validate_rules(wide.select(*inventory_cols, *own), rules, reserved=INVENTORY_COLUMNS)
+        wide = apply_rules(wide, rules)
+        for r in rules:
+            alias = f"_t{i}_{r.name}"
+            outputs.append((entity_type, r.name, alias))
+            wide = wide.withColumn(alias, as_text(wide, r.name))
+        wide = wide.select(*[c for c in wide.columns if c not in {r.name for r in rules} or c in inventory_cols + own])
+    rows = F.explode(F.array(*[
+        F.struct(F.lit(t).alias("entity_type"), F.lit(n).alias("column_name"), F.col(a).alias("value"))
+        for t, n, a in outputs
+    ])).alias("kv")
+    return wide.select("entity_id", rows).select("kv.entity_type", "entity_id", "kv.column_name", "kv.value")
 
 
 # ---- jobs taking (spark, input location) ---------------------------------------------------
