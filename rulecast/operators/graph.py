@@ -33,19 +33,18 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 1
     spark = nodes.sparkSession
     checkpoint_dir(spark, fallback=tempfile.mkdtemp(prefix="rulecast-checkpoints-"))
     edges = edges.select("node", "key").distinct().checkpoint()
-    labels = nodes.select("node").distinct().withColumn("label", F.col("node")).checkpoint()
+    labels = nodes.select("node").distinct().withColumn("label", F.col("node"))
     for _ in range(max_rounds):
         key_min = edges.join(labels, "node").groupBy("key").agg(F.min("label").alias("klabel"))
         via_keys = edges.join(key_min, "key").groupBy("node").agg(F.min("klabel").alias("cand"))
         stepped = labels.join(via_keys, "node", "left").select(
-            "node", F.least("label", F.coalesce("cand", "label")).alias("label"))
+            "node", F.col("label").alias("old"), F.least("label", F.coalesce("cand", "label")).alias("label"))
         parent = stepped.select(F.col("node").alias("label"), F.col("label").alias("grand"))
-        jumped = stepped.join(parent, "label", "left").select(
-            "node", F.least("label", F.coalesce("grand", "label")).alias("label")).checkpoint()
-        changed = jumped.join(labels.withColumnRenamed("label", "old"), "node").where(
-            F.col("label") != F.col("old")).limit(1).count()
-        labels = jumped
-        if changed == 0:
+        # the previous label travels in the same row, so convergence is read off the checkpoint
+        rounds = stepped.join(parent, "label", "left").select(
+            "node", "old", F.least("label", F.coalesce("grand", "label")).alias("label")).checkpoint()
+        labels = rounds.select("node", "label")
+        if rounds.where(F.col("label") != F.col("old")).limit(1).count() == 0:
             break
     else:
         raise RuntimeError(f"components did not converge in {max_rounds} rounds")
