@@ -1,4 +1,4 @@
-"""Golden results of the enrichment prototype's sample, and its edge cases."""
+"""Golden results of enrichment on the small device sample, and its edge cases."""
 
 import pytest
 from pyspark.sql import functions as F
