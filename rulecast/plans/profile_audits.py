@@ -267,3 +267,27 @@ def context_backfill(spark: SparkSession, base: str) -> DataFrame:
     """Consumer view of every inventory snapshot in one plan: the merged records do
     not depend on the snapshot, so they are built once and joined to all of them."""
     return consumer_rows(Catalog(spark, base), every_snapshot=True)
+
+
+def source_freshness(spark: SparkSession, base: str, dt: str | None = None, accuracy: int = 10000) -> DataFrame:
+    """Per raw source, how old its current records are at midnight of snapshot ``dt``
+    (default the newest): record counts, how many a valid link reaches, and the
+    median, 90th percentile (rank error 1/accuracy) and maximum age in days.
+
+    Quantiles come from mergeable sketches, so a source holding most of the
+    records is summarised map-side rather than gathered in one task.
+    """
+    inv = read_table(spark, base, INVENTORY)
+    the_dt = F.lit(dt) if dt is not None else latest_dt(inv)
+    linked = L.distinct_links(read_table(spark, base, RECORDS), SOURCES).select(
+        "source", "raw_id", F.lit(True).alias("_linked")).distinct()
+    ages = _record_times(spark, base).join(linked, ["source", "raw_id"], "left").withColumn(
+        "age_days", whole_units_between(wall_clock(F.col("seen_at")), snapshot_midnight(the_dt), 86400))
+    q = F.percentile_approx("age_days", [0.5, 0.9], accuracy)
+    return ages.groupBy("source").agg(
+        F.count(F.lit(1)).alias("n_records"),
+        F.count("_linked").alias("n_linked"),
+        q.alias("_q"),
+        F.max("age_days").alias("max_age_days"),
+    ).select("source", "n_records", "n_linked", F.col("_q")[0].alias("p50_age_days"),
+             F.col("_q")[1].alias("p90_age_days"), "max_age_days")

@@ -175,3 +175,20 @@ def write_current_context(spark: SparkSession, base: str, table_root: str, dt: s
 def read_current_context(spark: SparkSession, table_root: str) -> DataFrame | None:
     folder = sinks.latest_version(spark, table_root)
     return None if folder is None else spark.read.parquet(folder)
+
+
+def rule_impact(spark: SparkSession, base: str, dt: str | None = None) -> DataFrame:
+    """Dry run of a context refresh: per entity type, attribute and (stored value,
+    new value) pair, how many devices a refresh for ``dt`` would insert or change.
+
+    Read before publishing a changed rule set, to see which classifications it
+    moves and how far.
+    """
+    catalog = Catalog(spark, base)
+    cur = S.latest(catalog(STORE)).select(*S.KEY, F.col("value").alias("old_value"), F.lit(True).alias("_cur"))
+    new = all_types_context(catalog, dt).select(*S.KEY, F.col("value").alias("new_value"))
+    moved = new.join(cur, list(S.KEY), "left").where(
+        F.col("_cur").isNull() | S.differs(F.col("old_value"), F.col("new_value")))
+    change = F.when(F.col("_cur").isNull(), F.lit("insert")).otherwise(F.lit("update"))
+    return moved.groupBy("entity_type", "column_name", "old_value", "new_value", change.alias("change")).agg(
+        F.count(F.lit(1)).alias("n_entities"))

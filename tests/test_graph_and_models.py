@@ -110,3 +110,22 @@ def test_learned_device_type_beats_majority_on_held_out_devices(spark, sf01):
     accuracy = scored.agg(F.avg((F.col("predicted_type") == F.col("rule_type")).cast("double"))).first()[0]
     majority = test.groupBy("rule_type").count().agg(F.max("count")).first()[0] / test.count()
     assert accuracy > max(0.9, majority)
+
+
+def test_source_freshness_counts_and_quantiles(spark, sf001, duck):
+    con = duck(sf001)
+    ages = dict()
+    for source, col in (("cmdb_asset", "sys_updated_on"), ("scan_host", "last_scanned"), ("agent_report", "reported_at")):
+        ages[source] = [a for (a,) in con.execute(f"""
+            SELECT CAST(floor(date_diff('microsecond', max({col}),
+                   CAST(strptime((SELECT max(dt) FROM device_inventory), '%Y%m%d') AS TIMESTAMP)) / 86400000000.0) AS BIGINT)
+            FROM {source} GROUP BY raw_id""").fetchall()]
+    rows = {r["source"]: r for r in profile_audits.source_freshness(spark, sf001).collect()}
+    assert set(rows) == set(ages)
+    for source, values in ages.items():
+        r = rows[source]
+        assert r["n_records"] == len(values) and r["max_age_days"] == max(values)
+        assert 0 <= r["n_linked"] <= r["n_records"]
+        for q, v in ((0.5, r["p50_age_days"]), (0.9, r["p90_age_days"])):
+            assert sum(x < v for x in values) / len(values) <= q + 0.01
+            assert sum(x <= v for x in values) / len(values) >= q - 0.01
