@@ -6,6 +6,10 @@ devices, against the static inventory, sources and rules) and their context
 rows are written as the batch's partition of a context log. The context table
 is, per (entity_id, column_name), the row of the latest batch that recomputed
 that device: an upsert by key, resolved on read.
+
+The link log is bucketed by a hash of the device id inside each batch's
+partition, so a batch reads back only the buckets its devices fall in
+(partition pruning) instead of the whole link history.
 """
 
 from __future__ import annotations
@@ -34,15 +38,30 @@ CONTEXT_LOG = T.StructType([
 ])
 
 
+# Hash buckets of the link log; a batch reads back the buckets of the devices it touches.
+BUCKETS = 64
+
+
+def bucket_of(entity_id) -> F.Column:
+    return F.pmod(F.xxhash64(entity_id), F.lit(BUCKETS))
+
+
 def refresh_context(spark: SparkSession, base: str, out_root: str, dt: str | None = None,
                     max_files_per_trigger: int | None = None) -> None:
     stream = read_stream(spark, base, RECORDS, DEVICE_RECORD, max_files_per_trigger)
     links_log = f"{out_root}/links_log"
+    log_schema = T.StructType(list(LINK_ROWS.fields) + [T.StructField("bucket", T.IntegerType())])
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        fresh = L.valid_rows(batch, SOURCES).select("entity_id", "raw_id", "raw_table_name").distinct()
-        write_batch(fresh, links_log, batch_id)
-        seen = read_log(spark, links_log, LINK_ROWS).where(F.col("batch_id") <= batch_id).drop("batch_id")
+        fresh = (L.valid_rows(batch, SOURCES).select("entity_id", "raw_id", "raw_table_name").distinct()
+                 .withColumn("bucket", bucket_of(F.col("entity_id")).cast("int")))
+        (fresh.write.mode("overwrite").partitionBy("bucket")
+         .parquet(f"{links_log}/batch_id={batch_id}"))
+        # at most BUCKETS values: the partitions this batch must read back
+        buckets = [r[0] for r in fresh.select("bucket").distinct().collect()]
+        seen = (read_log(spark, links_log, log_schema)
+                .where((F.col("batch_id") <= batch_id) & F.col("bucket").isin(buckets))
+                .drop("batch_id", "bucket"))
         touched = fresh.select("entity_id").distinct()
         catalog = Catalog(spark, base).with_table(RECORDS, seen.join(touched, "entity_id", "left_semi"))
         write_batch(key_value_context(catalog, DEVICE, dt), f"{out_root}/context_log", batch_id)
