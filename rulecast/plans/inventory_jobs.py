@@ -11,7 +11,8 @@ from ..sources.devices import INVENTORY, SOURCES
 from ..sources.tables import read_table
 
 ATTRIBUTES = ("host_name", "ip", "manufacturer", "domain")
-ENTITY_ID_PATTERN = "^[0-9A-F]{12}$"
+# \z, not $: Java's $ also matches before a trailing line break
+ENTITY_ID_PATTERN = "^[0-9A-F]{12}\\z"
 
 
 def _inventory(spark: SparkSession, base: str) -> DataFrame:
@@ -22,7 +23,7 @@ def inventory_rejection_reason() -> F.Column:
     """First reason an inventory row is invalid, NULL when valid: the entity id must
     be 12 upper-case hex digits, dt an existing calendar date written yyyyMMdd."""
     parsed = F.try_to_timestamp(F.col("dt"), F.lit("yyyyMMdd"))
-    good_dt = F.col("dt").rlike("^[0-9]{8}$") & parsed.isNotNull() & (F.date_format(parsed, "yyyyMMdd") == F.col("dt"))
+    good_dt = F.col("dt").rlike("^[0-9]{8}\\z") & parsed.isNotNull() & (F.date_format(parsed, "yyyyMMdd") == F.col("dt"))
     return (
         F.when(F.col("entity_id").isNull() | ~F.col("entity_id").rlike(ENTITY_ID_PATTERN), F.lit("bad_entity_id"))
         .when(F.col("dt").isNull() | ~F.coalesce(good_dt, F.lit(False)), F.lit("bad_dt"))
