@@ -17,7 +17,7 @@ from pyspark.sql import types as T
 from ..operators import links as L
 from ..sources.devices import RECORDS, SOURCES
 from ..sources.schemas import DEVICE_RECORD
-from .common import read_log, read_stream, run_root, run_until_caught_up, write_batch
+from .common import compact, read_log, read_stream, run_root, run_until_caught_up, write_batch
 
 LATENESS = "31 days"
 
@@ -56,10 +56,17 @@ def final_counts_stream(spark: SparkSession, base: str, out_path: str, checkpoin
             .trigger(availableNow=True).start())
 
 
+def _fold(log: DataFrame) -> DataFrame:
+    return log.groupBy("source", "window_start").agg(F.max_by("n_rows", "batch_id").alias("n_rows"))
+
+
 def window_counts(spark: SparkSession, out_root: str) -> DataFrame:
     """Count of every window: the value recorded by the latest batch touching it."""
-    log = read_log(spark, f"{out_root}/counts_log", COUNT_LOG)
-    return log.groupBy("source", "window_start").agg(F.max_by("n_rows", "batch_id").alias("n_rows"))
+    return _fold(read_log(spark, f"{out_root}/counts_log", COUNT_LOG))
+
+
+def compact_counts(spark: SparkSession, out_root: str) -> int | None:
+    return compact(spark, f"{out_root}/counts_log", COUNT_LOG, _fold)
 
 
 def link_arrivals_hourly(spark: SparkSession, base: str) -> DataFrame:

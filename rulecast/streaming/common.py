@@ -9,7 +9,8 @@ Every job follows one pattern that survives restarts and executor loss:
   doubles it, and Spark's checkpoint decides which batch comes next;
 * readers see the table through an aggregating view over the log (merge on
   read), which yields the same rows whatever the batch split or arrival order;
-  ``compact`` folds the log into one snapshot when it grows.
+  ``compact`` folds the log into one committed snapshot when it grows, after
+  which readers read the snapshot and only the batches written since.
 """
 
 from __future__ import annotations
@@ -19,9 +20,11 @@ import uuid
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ..session import checkpoint_dir
+from ..sources import sinks
 
 
 def stream_path(base: str, name: str) -> str:
@@ -43,9 +46,7 @@ def write_batch(df: DataFrame, log_root: str, batch_id: int) -> None:
     df.write.mode("overwrite").parquet(f"{log_root.rstrip('/')}/batch_id={batch_id}")
 
 
-def read_log(spark: SparkSession, log_root: str, schema: T.StructType) -> DataFrame:
-    """All batches written so far (empty before the first one)."""
-    full = T.StructType(list(schema.fields) + [T.StructField("batch_id", T.LongType())])
+def _read_batches(spark: SparkSession, log_root: str, full: T.StructType) -> DataFrame:
     try:
         return spark.read.schema(full).parquet(log_root)
     except Exception as e:  # the log folder does not exist before the first batch
@@ -54,6 +55,39 @@ def read_log(spark: SparkSession, log_root: str, schema: T.StructType) -> DataFr
         raise
 
 
+def read_log(spark: SparkSession, log_root: str, schema: T.StructType) -> DataFrame:
+    """All batches written so far (empty before the first one): the newest
+    compacted snapshot, if any, plus the batches written after it."""
+    full = T.StructType(list(schema.fields) + [T.StructField("batch_id", T.LongType())])
+    batches = _read_batches(spark, log_root, full)
+    done = sinks.completed_partitions(spark, f"{log_root.rstrip('/')}/_compacted", "upto")
+    if not done:
+        return batches
+    upto = max(int(u) for u in done)
+    snapshot = _read_batches(spark, f"{log_root.rstrip('/')}/_compacted/upto={upto}", schema)
+    return (snapshot.withColumn("batch_id", F.lit(upto).cast("long"))
+            .unionByName(batches.where(F.col("batch_id") > F.lit(upto))))
+
+
+def compact(spark: SparkSession, log_root: str, schema: T.StructType,
+            reduce: Callable[[DataFrame], DataFrame], partition_by: tuple[str, ...] = ()) -> int | None:
+    """Fold every batch written so far into one snapshot, so readers stop scanning
+    old batches (they are skipped by partition pruning; nothing is deleted).
+
+    ``reduce`` maps the log (with ``batch_id``) to the rows that stand for it,
+    with the log's columns; its rows are stored under the newest batch id. Run
+    it between batches. Returns that batch id, or None for an empty log.
+    """
+    log = read_log(spark, log_root, schema)
+    upto = log.agg(F.max("batch_id")).first()[0]
+    if upto is None:
+        return None
+    folded = reduce(log.where(F.col("batch_id") <= F.lit(upto))).select(*[f.name for f in schema.fields])
+    sinks.write_partition(folded.withColumn("upto", F.lit(str(upto))), f"{log_root.rstrip('/')}/_compacted",
+                          "upto", str(upto), partition_by)
+    return upto
+
+
 def run_until_caught_up(stream: DataFrame, handler: Callable[[DataFrame, int], None], checkpoint: str) -> None:
     """Process everything available now, batch by batch, then stop."""
     q = (stream.writeStream.foreachBatch(handler)

@@ -23,7 +23,7 @@ from ..plans.enrichment import DEVICE, key_value_context
 from ..sources.devices import RECORDS, SOURCES
 from ..sources.schemas import DEVICE_RECORD
 from ..sources.tables import Catalog
-from .common import read_log, read_stream, run_root, run_until_caught_up, write_batch
+from .common import compact, read_log, read_stream, run_root, run_until_caught_up, write_batch
 
 LINK_ROWS = T.StructType([
     T.StructField("entity_id", T.StringType()),
@@ -46,11 +46,13 @@ def bucket_of(entity_id) -> F.Column:
     return F.pmod(F.xxhash64(entity_id), F.lit(BUCKETS))
 
 
+LINK_LOG = T.StructType(list(LINK_ROWS.fields) + [T.StructField("bucket", T.IntegerType())])
+
+
 def refresh_context(spark: SparkSession, base: str, out_root: str, dt: str | None = None,
                     max_files_per_trigger: int | None = None) -> None:
     stream = read_stream(spark, base, RECORDS, DEVICE_RECORD, max_files_per_trigger)
     links_log = f"{out_root}/links_log"
-    log_schema = T.StructType(list(LINK_ROWS.fields) + [T.StructField("bucket", T.IntegerType())])
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         fresh = (L.valid_rows(batch, SOURCES).select("entity_id", "raw_id", "raw_table_name").distinct()
@@ -59,7 +61,7 @@ def refresh_context(spark: SparkSession, base: str, out_root: str, dt: str | Non
          .parquet(f"{links_log}/batch_id={batch_id}"))
         # at most BUCKETS values: the partitions this batch must read back
         buckets = [r[0] for r in fresh.select("bucket").distinct().collect()]
-        seen = (read_log(spark, links_log, log_schema)
+        seen = (read_log(spark, links_log, LINK_LOG)
                 .where((F.col("batch_id") <= batch_id) & F.col("bucket").isin(buckets))
                 .drop("batch_id", "bucket"))
         touched = fresh.select("entity_id").distinct()
@@ -69,12 +71,23 @@ def refresh_context(spark: SparkSession, base: str, out_root: str, dt: str | Non
     run_until_caught_up(stream, handle, f"{out_root}/_checkpoint")
 
 
-def current_context(spark: SparkSession, out_root: str) -> DataFrame:
-    log = read_log(spark, f"{out_root}/context_log", CONTEXT_LOG)
+def _newest_rows(log: DataFrame) -> DataFrame:
+    """Per device, the rows of the latest batch that recomputed it."""
     newest = log.groupBy("entity_id").agg(F.max("batch_id").alias("batch_id"))
     return log.join(newest, ["entity_id", "batch_id"], "left_semi").select("entity_id", "column_name", "value")
 
 
+def current_context(spark: SparkSession, out_root: str) -> DataFrame:
+    return _newest_rows(read_log(spark, f"{out_root}/context_log", CONTEXT_LOG))
+
+
+def compact_refresh(spark: SparkSession, out_root: str) -> None:
+    """Fold both logs: links to one distinct set (still bucketed), context to the
+    newest rows per device."""
+    compact(spark, f"{out_root}/links_log", LINK_LOG, lambda log: log.drop("batch_id").distinct(), ("bucket",))
+    compact(spark, f"{out_root}/context_log", CONTEXT_LOG, _newest_rows)
+
+
 def streaming_context_refresh(spark: SparkSession, base: str) -> DataFrame:
     """Stream device_record, refreshing touched devices' context per batch; return the table."""
     root = run_root(spark, "streaming_context_refresh")

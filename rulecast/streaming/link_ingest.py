@@ -15,7 +15,7 @@ from pyspark.sql import types as T
 from ..operators import links as L
 from ..sources.devices import RECORDS, SOURCES
 from ..sources.schemas import DEVICE_RECORD
-from .common import read_log, read_stream, run_root, run_until_caught_up, write_batch
+from .common import compact, read_log, read_stream, run_root, run_until_caught_up, write_batch
 
 LINK_LOG = T.StructType([
     T.StructField("entity_id", T.StringType()),
@@ -42,11 +42,17 @@ def ingest_links(spark: SparkSession, base: str, out_root: str, max_files_per_tr
     run_until_caught_up(stream, handle, f"{out_root}/_checkpoint")
 
 
+def _fold(log: DataFrame) -> DataFrame:
+    return log.groupBy("entity_id", "source", "raw_id").agg(F.min("first_linked_at").alias("first_linked_at"))
+
+
 def current_links(spark: SparkSession, out_root: str) -> DataFrame:
     """The link table: one row per link with its least linked_at over all batches."""
-    return (read_log(spark, f"{out_root}/links_log", LINK_LOG)
-            .groupBy("entity_id", "source", "raw_id")
-            .agg(F.min("first_linked_at").alias("first_linked_at")))
+    return _fold(read_log(spark, f"{out_root}/links_log", LINK_LOG))
+
+
+def compact_links(spark: SparkSession, out_root: str) -> int | None:
+    return compact(spark, f"{out_root}/links_log", LINK_LOG, _fold)
 
 
 def streaming_link_ingest(spark: SparkSession, base: str) -> DataFrame:

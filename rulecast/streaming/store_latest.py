@@ -15,7 +15,7 @@ from pyspark.sql import types as T
 from ..operators.store import KEY, latest
 from ..sources.devices import STORE
 from ..sources.schemas import ATTRIBUTE_STORE
-from .common import read_log, read_stream, run_root, run_until_caught_up, write_batch
+from .common import compact, read_log, read_stream, run_root, run_until_caught_up, write_batch
 
 STORE_LOG = T.StructType([
     *[T.StructField(k, T.StringType()) for k in KEY],
@@ -38,6 +38,10 @@ def current_values(spark: SparkSession, out_root: str) -> DataFrame:
     return latest(read_log(spark, f"{out_root}/latest_log", STORE_LOG).drop("batch_id"))
 
 
+def compact_values(spark: SparkSession, out_root: str) -> int | None:
+    return compact(spark, f"{out_root}/latest_log", STORE_LOG, lambda log: latest(log.drop("batch_id")))
+
+
 def streaming_store_latest(spark: SparkSession, base: str) -> DataFrame:
     """Stream attribute_store publications and return the current value of every key."""
     root = run_root(spark, "streaming_store_latest")

@@ -73,8 +73,39 @@ def test_hourly_arrivals_across_batches(spark, sf001, split_base, scratch):
 
 
 def test_context_refresh_equals_batch_context(spark, sf001, split_base, scratch):
-    split_table(sf001, "device_record", split_base, 3)
+    files = split_table(sf001, "device_record", split_base, 3)
+    waiting = Path(scratch) / "waiting"
+    waiting.mkdir()
+    last = files[-1].rename(waiting / files[-1].name)
     out = f"{scratch}/refresh"
     context_refresh.refresh_context(spark, str(split_base), out, max_files_per_trigger=1)
+    context_refresh.compact_refresh(spark, out)
+    last.rename(files[-1])
+    context_refresh.refresh_context(spark, str(split_base), out, max_files_per_trigger=1)
     got = context_refresh.current_context(spark, out)
     assert spark_rows(got) == spark_rows(enrichment.business_context(spark, sf001))
+
+
+def test_compaction_keeps_results(spark, sf001, split_base, scratch):
+    files = split_table(sf001, "device_record", split_base, 4)
+    waiting = Path(scratch) / "waiting"
+    waiting.mkdir()
+    held = [(f, f.rename(waiting / f.name)) for f in files[2:]]
+    out = f"{scratch}/ingest"
+    link_ingest.ingest_links(spark, str(split_base), out, max_files_per_trigger=1)
+    assert link_ingest.compact_links(spark, out) == 1
+    for original, h in held:
+        h.rename(original)
+    link_ingest.ingest_links(spark, str(split_base), out, max_files_per_trigger=1)
+    want = link_audits.link_ingest_validate(spark, sf001).drop("n_rows")
+    assert spark_rows(link_ingest.current_links(spark, out)) == spark_rows(want)
+    assert link_ingest.compact_links(spark, out) == 3
+    assert spark_rows(link_ingest.current_links(spark, out)) == spark_rows(want)
+
+
+def test_store_compaction(spark, sf001, split_base, scratch):
+    split_table(sf001, "attribute_store", split_base, 3, reverse=True)
+    out = f"{scratch}/latest"
+    store_latest.maintain_latest(spark, str(split_base), out, max_files_per_trigger=1)
+    store_latest.compact_values(spark, out)
+    assert spark_rows(store_latest.current_values(spark, out)) == spark_rows(store_jobs.latest_context(spark, sf001))
