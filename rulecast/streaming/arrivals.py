@@ -17,7 +17,7 @@ from pyspark.sql import types as T
 from ..operators import links as L
 from ..sources.devices import RECORDS, SOURCES
 from ..sources.schemas import DEVICE_RECORD
-from .common import compact, read_log, read_stream, run_root, run_until_caught_up, write_batch
+from .common import compact, read_log, read_stream, run_root, write_batch
 
 LATENESS = "31 days"
 

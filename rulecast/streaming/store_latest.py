@@ -9,7 +9,6 @@ never replaces a newer value, whatever the batch split.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ..operators.store import KEY, latest
