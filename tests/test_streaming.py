@@ -109,3 +109,20 @@ def test_store_compaction(spark, sf001, split_base, scratch):
     store_latest.maintain_latest(spark, str(split_base), out, max_files_per_trigger=1)
     store_latest.compact_values(spark, out)
     assert spark_rows(store_latest.current_values(spark, out)) == spark_rows(store_jobs.latest_context(spark, sf001))
+
+
+def test_append_mode_emits_only_final_counts(spark, sf001, split_base, scratch):
+    split_table(sf001, "device_record", split_base, 3)
+    out, ck = f"{scratch}/final", f"{scratch}/final_ck"
+    arrivals.final_counts_stream(spark, str(split_base), out, ck).awaitTermination()
+    emitted = spark_rows(spark.read.parquet(out).select("source", "window_start", "n_rows"))
+    exact = spark_rows(arrivals.link_arrivals_hourly(spark, sf001))
+    assert emitted and not (emitted - exact)   # every emitted window carries its exact, final count
+
+
+def test_business_context_location(spark, sf001, scratch):
+    from rulecast.plans import publish
+    publish.write_business_context(spark, sf001, scratch)
+    table = spark.read.parquet(f"{scratch}/entity_type=device")
+    assert spark_rows(table.select("entity_id", "column_name", "value")) == \
+        spark_rows(enrichment.business_context(spark, sf001))
