@@ -178,3 +178,17 @@ def test_inventory_only_rules_scan_no_source(spark):
     profile = profile_from(inventory, links, {}, {}, inventory_table=S.INVENTORY)
     wide = apply_rules(profile, [Rule("octet", "split(ge_device_inventory_ip, '[.]')[3]", (S.INVENTORY,))])
     assert sorted(r["octet"] for r in wide.collect()) == ["1", "2", "3", "4", "5"]
+
+
+def test_order_by_decides_which_record_wins(spark):
+    from rulecast.model import Source
+    links = [("00005B", S.ASSET, "a1"), ("00005B", S.ASSET, "a2")]
+    assets = [("a1", "zz.example", "d", "s1", "Windows 10", "NULL", "NULL"),
+              ("a2", "aa.example", "d", "s2", "Server 2019", "NULL", "NULL")]
+    inventory, link_df, records = S.tables(spark, assets=assets, links=links)
+    by_id = profile_from(inventory, link_df, records, S.SOURCES, inventory_table=S.INVENTORY).first()
+    assert by_id["r_service_now_asset_os"] == "Windows 10"
+    sources = dict(S.SOURCES, **{S.ASSET: Source(S.ASSET, order_by=("fqdn",))})
+    by_fqdn = profile_from(inventory, link_df, records, sources, inventory_table=S.INVENTORY).first()
+    assert by_fqdn["r_service_now_asset_os"] == "Server 2019"
+    assert by_fqdn["r_service_now_asset_serial_number"] == "s2"
