@@ -7,7 +7,11 @@ from pyspark.sql import SparkSession
 
 def local_session(master: str = "local[*]", shuffle_partitions: int = 8, **conf: str) -> SparkSession:
     """A session configured the way the jobs expect: UTC wall-clock timestamps,
-    adaptive execution (partition coalescing and skew-join splitting) on, no UI."""
+    adaptive execution (partition coalescing and skew-join splitting) on, no UI.
+
+    Joins are broadcast only by adaptive execution, from the measured size of a
+    finished shuffle stage, never at planning time from file-size estimates.
+    """
     builder = (
         SparkSession.builder.master(master)
         .appName("rulecast")
@@ -15,6 +19,8 @@ def local_session(master: str = "local[*]", shuffle_partitions: int = 8, **conf:
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.sql.adaptive.enabled", "true")
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
+        .config("spark.sql.autoBroadcastJoinThreshold", "-1")
+        .config("spark.sql.adaptive.autoBroadcastJoinThreshold", "32MB")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
     )
