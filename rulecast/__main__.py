@@ -25,6 +25,7 @@ def _jobs():
         "write-business-context": lambda s, a: publish.write_business_context(s, a.input, a.output, a.dt),
         "write-multi-entity": lambda s, a: publish.write_multi_entity(s, a.input, a.output, a.dt),
         "publish-snapshot-context": lambda s, a: store_jobs.write_snapshot_context(s, a.input, a.output, a.dt),
+        "compact-store": lambda s, a: store_jobs.write_compacted_store(s, a.input, a.output),
         "replace-current-context": lambda s, a: store_jobs.write_current_context(s, a.input, a.output, a.dt),
         "refresh-stored-profile": lambda s, a: publish.refresh_stored_profile(s, a.input, a.output, a.dt),
         "write-links": lambda s, a: link_audits.write_links(s, a.input, a.output),

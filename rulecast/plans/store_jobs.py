@@ -31,6 +31,23 @@ def store_compact(spark: SparkSession, base: str) -> DataFrame:
     return S.compact(_store(spark, base))
 
 
+def write_compacted_store(spark: SparkSession, base: str, out: str) -> list[str]:
+    """Rewrite the store compacted, one dt partition per job into ``out``.
+
+    Each snapshot is compacted on its own (partition pruning reads only its
+    rows when the store is partitioned by dt) and recorded when committed, so a
+    stopped rewrite resumes with the remaining snapshots and never touches rows
+    of snapshots it is not writing. Returns the dts written.
+    """
+    store = _store(spark, base)
+    # the snapshot dates are a short list of partitions: planning metadata, not data
+    wanted = sorted(r[0] for r in store.select("dt").distinct().collect())
+    pending = [d for d in wanted if d not in sinks.completed_partitions(spark, out, "dt")]
+    for d in pending:
+        sinks.write_partition(S.compact(store.where(F.col("dt") == d)), out, "dt", d)
+    return pending
+
+
 def _two_latest(values: DataFrame, column: str = "dt"):
     """Scalar subqueries for the second greatest and the greatest distinct value."""
     newest = values.select(F.max(column)).scalar()

@@ -84,3 +84,12 @@ def test_current_context_replaced_in_one_commit(spark, sf001, scratch):
     current = store_jobs.read_current_context(spark, scratch)
     assert sinks.latest_version(spark, scratch) == again != first
     assert spark_rows(current) == spark_rows(spark.read.parquet(first))
+
+
+def test_store_compacted_partition_by_partition(spark, sf001, scratch):
+    out = f"{scratch}/compacted"
+    written = store_jobs.write_compacted_store(spark, sf001, out)
+    assert written and store_jobs.write_compacted_store(spark, sf001, out) == []
+    table = spark.read.parquet(out).withColumn("dt", F.col("dt").cast("string"))
+    want = store_jobs.store_compact(spark, sf001)
+    assert spark_rows(table.select(*want.columns)) == spark_rows(want)
