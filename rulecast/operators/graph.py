@@ -16,7 +16,6 @@ keys shared by very many nodes.
 
 from __future__ import annotations
 
-import tempfile
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -31,7 +30,7 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 1
     Nodes without edges form their own component.
     """
     spark = nodes.sparkSession
-    checkpoint_dir(spark, fallback=tempfile.mkdtemp(prefix="rulecast-checkpoints-"))
+    checkpoint_dir(spark)
     edges = edges.select("node", "key").distinct().checkpoint()
     labels = nodes.select("node").distinct().withColumn("label", F.col("node"))
     for _ in range(max_rounds):

@@ -4,7 +4,6 @@ incrementally maintained profile."""
 from __future__ import annotations
 
 import datetime as _dt
-import tempfile
 
 from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
@@ -57,7 +56,7 @@ def backfill_consumer_view(spark: SparkSession, base: str, out: str) -> list[str
     pending = [d for d in wanted if d not in sinks.completed_partitions(spark, out, "dt")]
     if not pending:
         return []
-    checkpoint_dir(spark, fallback=tempfile.mkdtemp(prefix="rulecast-checkpoints-"))
+    checkpoint_dir(spark)
     rules = rule_sets(catalog).get(DEVICE, [])
     tables = declared_sources(DEVICE, rules)
     merged = merge_records(device_links(catalog), source_records(catalog, tables), SOURCES).checkpoint()

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import tempfile
+
 from pyspark.sql import SparkSession
 
 
@@ -29,19 +31,20 @@ def local_session(master: str = "local[*]", shuffle_partitions: int = 8, **conf:
     return builder.getOrCreate()
 
 
-def checkpoint_dir(spark: SparkSession, fallback: str | None = None) -> str:
+def checkpoint_dir(spark: SparkSession, local_fallback: bool = True) -> str:
     """The shared checkpoint folder named by ``spark.checkpoint.dir``.
 
-    A cluster names it; ``fallback`` is used (and installed) only where the
-    session leaves it unset, as in local runs and tests.
+    A cluster names it. Only where the session leaves it unset (local runs and
+    tests) is a new local temporary folder created and installed, when
+    ``local_fallback`` allows it.
     """
     current = spark.conf.get("spark.checkpoint.dir", None)
     if not current:
         current = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
     if not current:
-        if fallback is None:
-            raise RuntimeError("spark.checkpoint.dir is not set and no fallback was given")
-        current = fallback
+        if not local_fallback:
+            raise RuntimeError("spark.checkpoint.dir is not set")
+        current = tempfile.mkdtemp(prefix="rulecast-checkpoints-")
         spark.conf.set("spark.checkpoint.dir", current)
     spark.sparkContext.setCheckpointDir(current)
     return current

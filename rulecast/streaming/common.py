@@ -15,7 +15,6 @@ Every job follows one pattern that survives restarts and executor loss:
 
 from __future__ import annotations
 
-import tempfile
 import uuid
 from collections.abc import Callable
 
@@ -102,5 +101,5 @@ def run_root(spark: SparkSession, job: str) -> str:
     The folder comes from ``spark.checkpoint.dir``; only when the session leaves
     it unset (local runs, tests) is a new local temporary folder used.
     """
-    base = checkpoint_dir(spark, fallback=tempfile.mkdtemp(prefix="rulecast-checkpoints-"))
+    base = checkpoint_dir(spark)
     return f"{base.rstrip('/')}/{job}/{uuid.uuid4().hex}"
