@@ -33,8 +33,12 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 1
     checkpoint_dir(spark)
     edges = edges.select("node", "key").distinct().checkpoint()
     labels = nodes.select("node").distinct().withColumn("label", F.col("node"))
-    for _ in range(max_rounds):
-        key_min = edges.join(labels, "node").groupBy("key").agg(F.min("label").alias("klabel"))
+    for i in range(max_rounds):
+        if i == 0:
+            # every label is still the node itself: no join needed for the key minima
+            key_min = edges.groupBy("key").agg(F.min("node").alias("klabel"))
+        else:
+            key_min = edges.join(labels, "node").groupBy("key").agg(F.min("label").alias("klabel"))
         via_keys = edges.join(key_min, "key").groupBy("node").agg(F.min("klabel").alias("cand"))
         stepped = labels.join(via_keys, "node", "left").select(
             "node", F.col("label").alias("old"), F.least("label", F.coalesce("cand", "label")).alias("label"))
