@@ -47,3 +47,17 @@ def test_partitioning_does_not_change_results(spark, sf001):
     for t in ("device_record", "cmdb_asset", "scan_host", "agent_report", "device_inventory"):
         shuffled = shuffled.with_table(t, base(t).repartition(5))
     assert spark_rows(enrichment.consumer_rows(shuffled)) == want
+
+
+def test_pivot_with_known_names_starts_no_job(spark, sf001):
+    from rulecast.operators.reshape import pivot_context
+    kv = spark.read.parquet(f"{sf001}/attribute_store.parquet")
+    tracker = spark.sparkContext.statusTracker()
+    spark.sparkContext.setJobGroup("pivot-planning", "plan only")
+    try:
+        wide = pivot_context(kv, ["device_type", "criticality"])
+        wide.schema
+        assert tracker.getJobIdsForGroup("pivot-planning") == []
+    finally:
+        spark.sparkContext.setJobGroup("", "")
+    assert wide.columns == ["entity_id", "device_type", "criticality"]
