@@ -11,8 +11,9 @@ from pyspark.sql import functions as F
 
 
 def snapshot_midnight(dt: Column) -> Column:
-    """Midnight of a yyyyMMdd snapshot date as a wall-clock timestamp."""
-    return F.to_timestamp_ntz(dt, F.lit("yyyyMMdd"))
+    """Midnight of a yyyyMMdd snapshot date as a wall-clock timestamp; NULL for a
+    malformed date instead of failing the job (ANSI mode raises on parse errors)."""
+    return F.try_to_timestamp(dt, F.lit("yyyyMMdd")).cast("timestamp_ntz")
 
 
 def wall_clock(ts: Column) -> Column:

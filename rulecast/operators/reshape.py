@@ -49,7 +49,8 @@ def pivot_context(
 ) -> DataFrame:
     """One row per key with one column per given name, in the given order.
 
-    ``types`` casts text values back to the rules' own types. Absent attributes
+    ``types`` casts text values back to the rules' own types (a stored text that
+    does not parse becomes NULL rather than failing the job). Absent attributes
     are NULL. Implemented as a conditional aggregate per name, which Spark
     pre-aggregates map-side.
     """
@@ -57,6 +58,6 @@ def pivot_context(
     for n in names:
         v = F.max(F.when(F.col(name_column) == F.lit(n), F.col(value_column)))
         if types and n in types and types[n] != T.StringType():
-            v = v.cast(types[n])
+            v = v.try_cast(types[n])
         aggs.append(v.alias(n))
     return key_values.groupBy(key).agg(*aggs)
