@@ -1,6 +1,8 @@
 """Enrichment of another entity type: customers, with their orders and events
 as raw sources and numeric ids, checked against a DuckDB statement."""
 
+from pyspark.sql import functions as F
+
 from rulecast.model import Entity, Rule, Source
 from rulecast.plans.entities import enrich
 from rulecast.sources.tables import Catalog
@@ -61,3 +63,21 @@ def test_customer_enrichment(spark, sf001, duck):
     assert_same(result.wide.select("entity_id", "tier", "attention", "signal", "spend_band"), duck(sf001), EXPECTED)
     assert result.key_values.count() == result.wide.count() * len(RULES)
     assert result.consumer.columns[:2] == ["entity_id", "c_name"]
+
+
+def test_repeated_inventory_ids(spark, sf001):
+    catalog = Catalog(spark, sf001)
+    customers = catalog("customer")
+    # a second, older snapshot of every customer with another balance (made up for the test)
+    two = customers.withColumn("snap", F.lit(2)).unionByName(
+        customers.withColumn("snap", F.lit(1)).withColumn("c_acctbal", F.lit(-5000000.0)))
+    catalog = catalog.with_table("customer", two)
+    orders = catalog("orders")
+    links = orders.selectExpr("o_custkey AS entity_id", "'orders' AS source", "o_orderkey AS raw_id").distinct()
+    entity = Entity("customer", "customer", RULES[:2] + RULES[3:], sources=("customer", "orders"), id_column="c_custkey")
+    sources = {"orders": Source("orders", id_column="o_orderkey")}
+    result = enrich(catalog, entity, links, sources, inventory_order="snap")
+    n_linked = result.wide.count()
+    assert result.wide.select("entity_id").distinct().count() == n_linked      # rules once per entity
+    assert result.consumer.count() == 2 * n_linked                              # attributes on every row
+    assert result.wide.where(F.col("spend_band") <= -5000).count() == 0         # newest snapshot's balance
