@@ -87,7 +87,11 @@ def raw_id_collisions(spark: SparkSession, base: str) -> DataFrame:
 
 
 def ambiguous_links(spark: SparkSession, base: str) -> DataFrame:
-    """Raw records linked to two or more devices, with the sorted device list."""
+    """Raw records linked to two or more devices, with the sorted device list.
+
+    Links are distinct, so the list holds each device once; its length is the
+    record's device count, which the report exists to show.
+    """
     return (
         _links(spark, base).groupBy("source", "raw_id")
         .agg(F.count(F.lit(1)).alias("n_entities"), F.sort_array(F.collect_list("entity_id")).alias("entity_ids"))
@@ -128,6 +132,7 @@ def link_fanout(spark: SparkSession, base: str) -> DataFrame:
 def top_linked_entities(spark: SparkSession, base: str, k: int = 20) -> DataFrame:
     """The k devices with the most distinct links (the grouping step's skew report)."""
     top = link_fanout(spark, base).orderBy(F.desc("n_links"), F.asc("entity_id")).limit(k)
+    # a top-k per partition keeps only k rows, so this unpartitioned window ranks k rows
     w = Window.orderBy(F.desc("n_links"), F.asc("entity_id"))
     return top.select(F.row_number().over(w).alias("rank"), "entity_id", "n_links")
 
