@@ -34,16 +34,17 @@ def local_session(master: str = "local[*]", shuffle_partitions: int = 8, **conf:
 def checkpoint_dir(spark: SparkSession, local_fallback: bool = True) -> str:
     """The shared checkpoint folder named by ``spark.checkpoint.dir``.
 
-    A cluster names it. Only where the session leaves it unset (local runs and
-    tests) is a new local temporary folder created and installed, when
-    ``local_fallback`` allows it.
+    A cluster names it. Only a local session that leaves it unset (local runs
+    and tests) gets a new local temporary folder, when ``local_fallback`` allows
+    it; a cluster session without one is an error, since executors cannot share
+    a folder on one machine's disk.
     """
     current = spark.conf.get("spark.checkpoint.dir", None)
     if not current:
         current = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
     if not current:
-        if not local_fallback:
-            raise RuntimeError("spark.checkpoint.dir is not set")
+        if not local_fallback or not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError("set spark.checkpoint.dir to a folder shared by the cluster")
         current = tempfile.mkdtemp(prefix="rulecast-checkpoints-")
         spark.conf.set("spark.checkpoint.dir", current)
     spark.sparkContext.setCheckpointDir(current)
