@@ -70,6 +70,21 @@ def attribute_history(spark: SparkSession, base: str) -> DataFrame:
     return S.history(S.compact(_store(spark, base)))
 
 
+def flapping_attributes(spark: SparkSession, base: str, min_changes: int = 2) -> DataFrame:
+    """Stored attributes whose value changed at least ``min_changes`` times over the
+    snapshots they were published for: unstable rules or inputs to look at.
+
+    Built on the validity intervals; a change is the start of a new interval.
+    """
+    intervals = S.history(S.compact(_store(spark, base)))
+    return (
+        intervals.groupBy(*S.KEY)
+        .agg((F.count(F.lit(1)) - 1).alias("n_changes"), F.min("valid_from").alias("first_dt"),
+             F.max("valid_from").alias("last_change_dt"), F.sum("n_snapshots").alias("n_snapshots"))
+        .where(F.col("n_changes") >= F.lit(min_changes))
+    )
+
+
 def attribute_value_trend(spark: SparkSession, base: str) -> DataFrame:
     """Devices per attribute value and snapshot, for tracking classification drift."""
     c = S.compact(_store(spark, base))
