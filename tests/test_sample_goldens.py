@@ -192,3 +192,21 @@ def test_order_by_decides_which_record_wins(spark):
     by_fqdn = profile_from(inventory, link_df, records, sources, inventory_table=S.INVENTORY).first()
     assert by_fqdn["r_service_now_asset_os"] == "Server 2019"
     assert by_fqdn["r_service_now_asset_serial_number"] == "s2"
+
+
+def test_rules_reach_every_builtin_family(spark):
+    inventory, links, records = S.tables(spark)
+    profile = profile_from(inventory, links, records, S.SOURCES, inventory_table=S.INVENTORY)
+    rules = [
+        Rule("short_host", "upper(split(r_service_now_asset_fqdn, '[.]')[0])", S.DECLARED),             # string
+        Rule("age_days", "datediff(DATE'2020-02-01', to_date(ge_device_inventory_dt, 'yyyyMMdd'))", ()),  # date
+        Rule("octet_sum", "CAST(round(CAST(split(ge_device_inventory_ip, '[.]')[3] AS INT) * 1.5) AS INT)", ()),  # math
+        Rule("is_db", "array_contains(split(lower(r_qualys_host_name), '_'), 'sql')", S.DECLARED),    # array
+        Rule("tier", "map('Server', 'T1', 'Storage Device', 'T2')[r_qualys_host_sys_class_name]", S.DECLARED),  # map
+        Rule("os_json", "get_json_object(to_json(named_struct('os', r_service_now_asset_os)), '$.os')", S.DECLARED),  # JSON
+    ]
+    got = {r["entity_id"]: r for r in apply_rules(profile, rules).collect()}
+    b = got["00005B"]
+    assert (b["short_host"], b["age_days"], b["octet_sum"], b["is_db"], b["tier"]) == ("BOS-10019", 6, 2, False, "T1")
+    assert got["00005F"]["is_db"] is True and got["00005F"]["tier"] == "T2"
+    assert got["00005D"]["tier"] is None and got["00005D"]["os_json"] == "Windows 10"
