@@ -13,7 +13,7 @@ import argparse
 
 from pyspark.sql import SparkSession
 
-from .plans import inventory_jobs, link_audits, publish, store_jobs
+from .plans import inventory_jobs, learned, link_audits, publish, store_jobs
 from .session import local_session
 from .streaming import arrivals, context_refresh, link_ingest, store_latest
 
@@ -31,6 +31,7 @@ def _jobs():
         "write-links": lambda s, a: link_audits.write_links(s, a.input, a.output),
         "write-inventory": lambda s, a: inventory_jobs.write_inventory(s, a.input, a.output),
         "write-current-assets": lambda s, a: inventory_jobs.write_cmdb_asset_current(s, a.input, a.output),
+        "train-device-type": lambda s, a: learned.train_device_type_model(s, a.input, a.output, a.dt),
         "stream-links": lambda s, a: link_ingest.ingest_links(s, a.input, a.output),
         "stream-context": lambda s, a: context_refresh.refresh_context(s, a.input, a.output, a.dt),
         "stream-arrivals": lambda s, a: arrivals.count_arrivals(s, a.input, a.output),

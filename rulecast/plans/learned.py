@@ -63,3 +63,16 @@ def learned_device_type(spark: SparkSession, base: str, dt: str | None = None) -
     feats = device_features(spark, base, dt)
     model = fit_model(feats.where(F.col("rule_type") != F.lit("Other")))
     return predict(model, feats.where(F.col("rule_type") == F.lit("Other")))
+
+
+def train_device_type_model(spark: SparkSession, base: str, model_path: str, dt: str | None = None) -> str:
+    """Fit the model on the rule-classified devices and save the pipeline (overwriting)."""
+    feats = device_features(spark, base, dt)
+    fit_model(feats.where(F.col("rule_type") != F.lit("Other"))).write().overwrite().save(model_path)
+    return model_path
+
+
+def predict_with_saved_model(spark: SparkSession, base: str, model_path: str, dt: str | None = None) -> DataFrame:
+    """Apply a saved model to the devices the pattern rule leaves as Other."""
+    feats = device_features(spark, base, dt)
+    return predict(PipelineModel.load(model_path), feats.where(F.col("rule_type") == F.lit("Other")))

@@ -129,3 +129,10 @@ def test_source_freshness_counts_and_quantiles(spark, sf001, duck):
         for q, v in ((0.5, r["p50_age_days"]), (0.9, r["p90_age_days"])):
             assert sum(x < v for x in values) / len(values) <= q + 0.01
             assert sum(x <= v for x in values) / len(values) >= q - 0.01
+
+
+def test_saved_model_predicts_the_same(spark, sf001, scratch):
+    path = learned.train_device_type_model(spark, sf001, f"{scratch}/model")
+    saved = learned.predict_with_saved_model(spark, sf001, path).select("entity_id", "predicted_type")
+    fresh = learned.learned_device_type(spark, sf001).select("entity_id", "predicted_type")
+    assert sorted(saved.collect()) == sorted(fresh.collect())
