@@ -1,14 +1,18 @@
 """Merging linked raw records into one profile row per entity.
 
-Plan shape: the narrow link table is hash-partitioned once by raw id and left
-joined to every declared source in turn (each source is already partitioned by
-its id, so no side is shuffled twice). The joined rows are then aggregated once
-by entity id. Every profile column is chosen independently as the non-null value
-of the linked record with the smallest ordering key, using ``min_by``, which
-Spark pre-aggregates map-side; a device owning a large share of all links is
-therefore combined inside each map task before the shuffle instead of landing
-whole in one reducer. The inventory is joined after the aggregation, one row per
-entity on both sides.
+Plan shape: per declared source, that source's links are joined to its current
+records on raw id (the records are already partitioned by id after their
+newest-version step) and aggregated by entity id over that source's columns
+only; the per-source results, all hash-partitioned by entity id, are then
+joined to the entity list without further shuffles. Aggregating per source
+keeps the shuffled rows narrow (a link row carries only its own source's
+columns rather than a slot for every column of every source). Every profile
+column is chosen independently as the non-null value of the linked record with
+the smallest ordering key, using ``min_by``, which Spark pre-aggregates
+map-side; a device owning a large share of all links is therefore combined
+inside each map task before the shuffle instead of landing whole in one
+reducer. The inventory is joined after the aggregation, one row per entity on
+both sides.
 """
 
 from __future__ import annotations
@@ -61,6 +65,8 @@ def merge_records(
     NULL entity id. ``match_source=False`` matches on raw id alone, as id-only
     matching systems do (records of colliding ids then reach the wrong entities).
     """
+    if not keep_orphans:
+        return _merge_per_source(links, records, sources, match_source)
     rows = links.select("entity_id", "source", F.col("raw_id").alias(_LINK_ID))
     for table, df in records.items():
         rid = sources[table].id_column
@@ -98,3 +104,25 @@ def merge_records(
     if not aggs:
         return rows.select("entity_id").distinct()
     return rows.groupBy("entity_id").agg(*aggs).select("entity_id", *cols)
+
+
+def _merge_per_source(
+    links: DataFrame,
+    records: Mapping[str, DataFrame],
+    sources: Mapping[str, Source],
+    match_source: bool,
+) -> DataFrame:
+    """One aggregation per source over its own links and columns, joined by entity id."""
+    merged = links.select("entity_id").distinct()
+    for table, df in records.items():
+        rid = sources[table].id_column
+        side = df.select(F.col(rid).alias(f"_{table}_id"), *prefixed(df, table, exclude=[rid]))
+        own = links.where(F.col("source") == F.lit(table)) if match_source else links
+        own = own.select("entity_id", F.col("raw_id").alias(_LINK_ID))
+        joined = own.join(side, own[_LINK_ID] == side[f"_{table}_id"], "left")
+        key = _order_key(table, sources[table])
+        cols = [c for c in side.columns if c != f"_{table}_id"]
+        per_entity = joined.groupBy("entity_id").agg(*[
+            F.min_by(F.col(c), F.when(F.col(c).isNotNull(), key)).alias(c) for c in cols])
+        merged = merged.join(per_entity, "entity_id", "left")
+    return merged.select("entity_id", *payload_columns(records, sources))
