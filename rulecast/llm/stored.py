@@ -34,18 +34,18 @@ def keyed(source: str = "source") -> Column:
     return F.coalesce(F.concat(F.lit("="), F.col(source).cast("string")), F.lit(""))
 
 
-def running_total(df: DataFrame, group: str, order: list[str], value: str) -> DataFrame:
+def running_total(df: DataFrame, group: str, order: list[str], tie: str, value: str) -> DataFrame:
     """Adds, per row, ``before``: the sum of ``value`` over the earlier rows of its
     ``group``, and ``total``: the sum over the whole group.
 
-    Rows are ordered by a hash of ``order``, then by ``order`` itself, so a group's
+    Rows are ordered by a hash of ``order``, then by ``order`` and ``tie``, so a group's
     rows come shuffled but always in the same way. Each task orders one bucket of
     about BUCKET_ROWS rows; only the buckets' sums are ordered per group, so a group
     may hold any share of the rows.
     """
     buckets = max(1, -(-df.count() // BUCKET_ROWS))
     df = df.withColumn("_bucket", F.pmod(F.xxhash64(*order), F.lit(buckets)))
-    inside = Window.partitionBy(group, "_bucket").orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+    inside = Window.partitionBy(group, "_bucket").orderBy(*order, tie).rowsBetween(Window.unboundedPreceding, -1)
     of_group = Window.partitionBy(group)
     offsets = (df.groupBy(group, "_bucket").agg(F.sum(value).alias("_sum"))
                .withColumn("total", F.sum("_sum").over(of_group))
