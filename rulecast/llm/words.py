@@ -49,10 +49,11 @@ class Words:
     """Words of several texts in order: ``hash``, byte range ``start``/``end`` in
     ``data``, and ``bounds``: text i has the words bounds[i] to bounds[i + 1]."""
 
-    def __init__(self, data: np.ndarray, offsets: np.ndarray):
+    def __init__(self, data: np.ndarray, offsets: np.ndarray, solid: np.ndarray = ~_SPACE):
+        """``solid``: which of the 256 bytes words are made of."""
         n = len(data)
         self.data, self.offsets = data, offsets
-        solid = ~_SPACE[data]
+        solid = solid[data]
         joined = solid[1:] & solid[:-1]  # byte i + 1 continues the word of byte i
         cuts = offsets[1:-1]
         joined[cuts[(cuts > 0) & (cuts < n)] - 1] = False
@@ -61,11 +62,19 @@ class Words:
         last[:-1] &= ~joined
         self.start, self.end = np.flatnonzero(first), np.flatnonzero(last) + 1
         power, inverse = _power_tables(n + 1)
-        total = np.zeros(n + 1, np.uint64)
-        np.cumsum(_CODES[data] * power[:n], out=total[1:])
-        self.hash = mix((total[self.end] - total[self.start]) * inverse[self.start])
+        self._total, self._inverse = np.zeros(n + 1, np.uint64), inverse
+        np.cumsum(_CODES[data] * power[:n], out=self._total[1:])
+        self.hash = self._hash(self.start, self.end)
         self.bounds = np.searchsorted(self.start, offsets)
 
+    def _hash(self, start: np.ndarray, end: np.ndarray) -> np.ndarray:
+        return mix((self._total[end] - self._total[start]) * self._inverse[start])
+
+    def stems(self, size: int) -> tuple[np.ndarray, np.ndarray]:
+        """The words of over ``size`` bytes, by their place, and a hash of their first ``size`` bytes."""
+        long = np.flatnonzero(self.end - self.start > size)
+        return long, self._hash(self.start[long], self.start[long] + size) ^ np.uint64(size)
+
     def shingles(self) -> list[np.ndarray]:
         """Each text's sorted distinct shingles: SHINGLE words, or the whole text if it has fewer."""
         w, b = self.hash, self.bounds
@@ -86,8 +95,8 @@ class Words:
         return out
 
 
-def chunks(texts: pa.Array | pa.ChunkedArray) -> Iterator[tuple[slice, Words]]:
-    """The words of consecutive rows of a text column; a null text has none."""
+def buffers(texts: pa.Array | pa.ChunkedArray) -> Iterator[tuple[slice, np.ndarray, np.ndarray]]:
+    """Consecutive rows of a text column as bytes, with each text's offset; a null text is empty."""
     row = 0
     for part in texts.chunks if isinstance(texts, pa.ChunkedArray) else [texts]:
         part = part.cast(pa.large_string()).fill_null("")
@@ -98,6 +107,6 @@ def chunks(texts: pa.Array | pa.ChunkedArray) -> Iterator[tuple[slice, Words]]:
         lo = 0
         while lo < len(part):
             hi = max(lo + 1, int(np.searchsorted(offsets, offsets[lo] + CHUNK_BYTES, "right")) - 1)
-            yield slice(row + lo, row + hi), Words(data[offsets[lo]:offsets[hi]], offsets[lo:hi + 1] - offsets[lo])
+            yield slice(row + lo, row + hi), data[offsets[lo]:offsets[hi]], offsets[lo:hi + 1] - offsets[lo]
             lo = hi
         row += len(part)
