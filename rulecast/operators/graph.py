@@ -1,54 +1,59 @@
-"""Connected components of a bipartite node-key graph, as iterated DataFrame joins.
-
-Two nodes are connected when they share a key; connection is transitive. Every
-node starts labelled with its own id; each round gives every key the smallest
-label among its nodes and every node the smallest label among its keys, then
-shortcuts each label to its own label (pointer jumping), which roughly halves
-path lengths per round. Labels only decrease, so the loop ends when a round
-changes nothing; the final label is the smallest node id of the component.
-
-Each round's labels are written to the shared checkpoint folder
-(``DataFrame.checkpoint``), which cuts the lineage and lets a lost executor's
-work be re-read instead of replayed from the first round. Per-key minima are
-pre-aggregated map-side, and adaptive execution splits the join partitions of
-keys shared by very many nodes.
+"""Connected components by repeated star contraction, as DataFrame joins.
+
+In each round every node looks at the smallest of its neighbours and itself, in an
+order that a hash draws anew each round. Nodes whose smallest neighbour is its own smallest
+join it; the links between joined nodes disappear, and the rest go on. A
+constant share of the open nodes joins per round, whatever the links look like, so
+the rounds grow with the logarithm of the longest chain, and settled components
+take no part in later ones. The loop ends when no link is left.
+
+Neighbours are reduced by map-side combined aggregations, and joins run between
+checkpointed tables, so adaptive execution can split the keys of nodes with very many links.
+Checkpoints lie in the shared checkpoint folder: a lost executor's work is read again.
 """
 
 from __future__ import annotations
 
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..session import checkpoint_dir
 
 
-def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 100) -> DataFrame:
-    """(node, component): component = smallest node id connected to the node.
-
-    ``nodes``: column ``node`` (string); ``edges``: columns ``node``, ``key``.
-    Nodes without edges form their own component.
+def components_of_links(links: DataFrame) -> DataFrame:
+    """(node, component) of every node in ``links`` (``a``, ``b``): the smallest node reachable."""
+    checkpoint_dir(links.sparkSession)
+    open_links = links.where("a != b").distinct().checkpoint()
+    labels = links.select(F.explode(F.array("a", "b")).alias("node")).distinct().withColumn("label", F.col("node")).checkpoint()
+    drawn = 0
+    while not open_links.isEmpty():
+        drawn += 1
+        order = lambda node: F.struct(F.xxhash64(F.lit(drawn), node).alias("drawn"), node.alias("node"))
+        ends = open_links.unionByName(open_links.select(F.col("b").alias("a"), F.col("a").alias("b")))
+        least = (ends.groupBy("a").agg(F.min(order(F.col("b"))).alias("low"))
+                 .select(F.col("a").alias("node"), F.least("low", order(F.col("a")))["node"].alias("low")).checkpoint())
+        centres = least.where("node = low").select(F.col("node").alias("low"))
+        joined = least.where("node != low").join(centres, "low").select(F.col("node"), F.col("low").alias("to")).checkpoint()
+        for end in ("a", "b"):
+            open_links = (open_links.join(joined.withColumnRenamed("node", end), end, "left")
+                          .withColumn(end, F.coalesce("to", end)).drop("to"))
+        open_links = open_links.where("a != b").distinct().checkpoint()
+        labels = (labels.join(joined.withColumnRenamed("node", "label"), "label", "left")
+                  .select("node", F.coalesce("to", "label").alias("label")).checkpoint())
+    smallest = labels.groupBy("label").agg(F.min("node").alias("component")).checkpoint()
+    return labels.join(smallest, "label").select("node", "component")
+
+
+def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
+    """(node, component): nodes that share a key are connected, and connection is transitive.
+
+    ``nodes``: column ``node``; ``edges``: columns ``node``, ``key``. ``component`` is the smallest
+    node connected to the node; nodes without edges form their own component.
     """
-    spark = nodes.sparkSession
-    checkpoint_dir(spark)
+    checkpoint_dir(nodes.sparkSession)
     edges = edges.select("node", "key").distinct().checkpoint()
-    labels = nodes.select("node").distinct().withColumn("label", F.col("node"))
-    for i in range(max_rounds):
-        if i == 0:
-            # every label is still the node itself: no join needed for the key minima
-            key_min = edges.groupBy("key").agg(F.min("node").alias("klabel"))
-        else:
-            key_min = edges.join(labels, "node").groupBy("key").agg(F.min("label").alias("klabel"))
-        via_keys = edges.join(key_min, "key").groupBy("node").agg(F.min("klabel").alias("cand"))
-        stepped = labels.join(via_keys, "node", "left").select(
-            "node", F.col("label").alias("old"), F.least("label", F.coalesce("cand", "label")).alias("label"))
-        parent = stepped.select(F.col("node").alias("label"), F.col("label").alias("grand"))
-        # the previous label travels in the same row, so convergence is read off the checkpoint
-        rounds = stepped.join(parent, "label", "left").select(
-            "node", "old", F.least("label", F.coalesce("grand", "label")).alias("label")).checkpoint()
-        labels = rounds.select("node", "label")
-        if rounds.where(F.col("label") != F.col("old")).limit(1).count() == 0:
-            break
-    else:
-        raise RuntimeError(f"components did not converge in {max_rounds} rounds")
-    return labels.withColumnRenamed("label", "component")
+    first = edges.groupBy("key").agg(F.min("node").alias("a")).checkpoint()
+    links = edges.join(first, "key").select("a", F.col("node").alias("b"))
+    found = components_of_links(links).checkpoint()
+    return (nodes.select("node").distinct().join(found, "node", "left")
+            .select("node", F.coalesce("component", "node").alias("component")))
