@@ -8,8 +8,7 @@ the rounds grow with the logarithm of the longest chain, and settled components
 take no part in later ones. The loop ends when no link is left.
 
 Neighbours are reduced by map-side combined aggregations, and joins run between
-checkpointed tables, so adaptive execution can split the keys of nodes with very many links.
-Checkpoints lie in the shared checkpoint folder: a lost executor's work is read again.
+stored tables, so adaptive execution can split the keys of nodes with very many links.
 """
 
 from __future__ import annotations
@@ -17,30 +16,29 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ..session import checkpoint_dir
+from ..sources.intermediate import stored
 
 
 def components_of_links(links: DataFrame) -> DataFrame:
     """(node, component) of every node in ``links`` (``a``, ``b``): the smallest node reachable."""
-    checkpoint_dir(links.sparkSession)
-    open_links = links.where("a != b").distinct().checkpoint()
-    labels = links.select(F.explode(F.array("a", "b")).alias("node")).distinct().withColumn("label", F.col("node")).checkpoint()
+    open_links = stored(links.where("a != b").distinct())
+    labels = open_links.select(F.explode(F.array("a", "b")).alias("node")).distinct().withColumn("label", F.col("node"))
     drawn = 0
     while not open_links.isEmpty():
         drawn += 1
         order = lambda node: F.struct(F.xxhash64(F.lit(drawn), node).alias("drawn"), node.alias("node"))
         ends = open_links.unionByName(open_links.select(F.col("b").alias("a"), F.col("a").alias("b")))
         least = (ends.groupBy("a").agg(F.min(order(F.col("b"))).alias("low"))
-                 .select(F.col("a").alias("node"), F.least("low", order(F.col("a")))["node"].alias("low")).checkpoint())
-        centres = least.where("node = low").select(F.col("node").alias("low"))
-        joined = least.where("node != low").join(centres, "low").select(F.col("node"), F.col("low").alias("to")).checkpoint()
+                 .select(F.col("a").alias("node"), F.least("low", order(F.col("a")))["node"].alias("low")))
+        centres = least.where("node = low").select("low")
+        joined = stored(least.where("node != low").join(centres, "low").select("node", F.col("low").alias("to")))
+        labels = stored(labels.join(joined.withColumnRenamed("node", "label"), "label", "left")
+                        .select("node", F.coalesce("to", "label").alias("label")))
         for end in ("a", "b"):
             open_links = (open_links.join(joined.withColumnRenamed("node", end), end, "left")
                           .withColumn(end, F.coalesce("to", end)).drop("to"))
-        open_links = open_links.where("a != b").distinct().checkpoint()
-        labels = (labels.join(joined.withColumnRenamed("node", "label"), "label", "left")
-                  .select("node", F.coalesce("to", "label").alias("label")).checkpoint())
-    smallest = labels.groupBy("label").agg(F.min("node").alias("component")).checkpoint()
+        open_links = stored(open_links.where("a != b").distinct())
+    smallest = stored(labels.groupBy("label").agg(F.min("node").alias("component")))
     return labels.join(smallest, "label").select("node", "component")
 
 
@@ -50,10 +48,9 @@ def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     ``nodes``: column ``node``; ``edges``: columns ``node``, ``key``. ``component`` is the smallest
     node connected to the node; nodes without edges form their own component.
     """
-    checkpoint_dir(nodes.sparkSession)
-    edges = edges.select("node", "key").distinct().checkpoint()
-    first = edges.groupBy("key").agg(F.min("node").alias("a")).checkpoint()
+    edges = stored(edges.select("node", "key").distinct())
+    first = stored(edges.groupBy("key").agg(F.min("node").alias("a")))
     links = edges.join(first, "key").select("a", F.col("node").alias("b"))
-    found = components_of_links(links).checkpoint()
+    found = stored(components_of_links(links))
     return (nodes.select("node").distinct().join(found, "node", "left")
             .select("node", F.coalesce("component", "node").alias("component")))
