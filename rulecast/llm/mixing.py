@@ -12,7 +12,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from .stored import keyed, read_table, running_total, stored
+from rulecast.sources.intermediate import stored
+from rulecast.sources.tables import read_table
+
+from .totals import keyed, running_total
 
 WEIGHTS = (5, 2, 1)
 #: The most often that any word may be taken.

@@ -28,8 +28,9 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from rulecast.operators.graph import components_of_links
+from rulecast.sources.intermediate import stored
+from rulecast.sources.tables import read_table
 
-from .stored import read_table, stored
 from .words import Words, buffers, mix
 
 #: Shingles in a prefix, and how many of them similar sets share at least.

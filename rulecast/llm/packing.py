@@ -20,7 +20,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from .stored import keyed, read_table, running_total, stored
+from rulecast.sources.intermediate import stored
+from rulecast.sources.tables import read_table
+
+from .totals import keyed, running_total
 from .token_files import text_batches
 from .tokens import BYTE_BPE, encoder, pack_bits, unpack_bits
 

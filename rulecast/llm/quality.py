@@ -16,8 +16,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rulecast.sources.tables import read_table
+
 from .labelled import held_out, labelled_sample
-from .stored import read_table
 from .words import Words, buffers
 
 #: Kinds of bytes whose shares describe a line; anything else is a symbol.

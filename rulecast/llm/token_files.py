@@ -26,7 +26,9 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from .stored import new_folder, read_table
+from rulecast.sources.intermediate import new_folder
+from rulecast.sources.tables import read_table
+
 from .tokens import BYTE_BPE, encoder, pack_bits, unpack_bits
 from .words import CHUNK_BYTES
 

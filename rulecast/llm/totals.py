@@ -1,34 +1,14 @@
-"""Intermediate tables in the shared folder, and running totals over groups of any size."""
+"""Running totals over groups of any size, and names for sources that may be null."""
 
 from __future__ import annotations
 
-import uuid
-
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from rulecast.session import checkpoint_dir
-from rulecast.sources.tables import read_table, table_path
-
-__all__ = ["keyed", "new_folder", "read_table", "running_total", "stored", "table_path"]
-
 #: Rows that one task orders when a running total is computed.
 BUCKET_ROWS = 20_000
 
 
-def new_folder(spark: SparkSession) -> str:
-    """A folder name of its own below the shared checkpoint folder."""
-    return f"{checkpoint_dir(spark).rstrip('/')}/tables-{uuid.uuid4().hex}"
-
-
-def stored(df: DataFrame, compression: str = "zstd") -> DataFrame:
-    """The same rows, read back from Parquet in the shared folder: computed once,
-    and safe from lost executors, since no later step depends on their disks."""
-    path = new_folder(df.sparkSession)
-    df.write.option("compression", compression).parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
-
-
 def keyed(source: str = "source") -> Column:
     """A text that names the source and is never null (a null source has a name of its own)."""
     return F.coalesce(F.concat(F.lit("="), F.col(source).cast("string")), F.lit(""))

@@ -18,8 +18,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rulecast.sources.tables import read_table
+
 from .labelled import held_out, labelled_sample
-from .stored import read_table
 from .words import Words, buffers
 
 #: Words are runs of letters, digits and non-ASCII bytes; sentences end at . ! ? and line ends.
