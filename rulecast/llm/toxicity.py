@@ -17,6 +17,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, DoubleType, IntegerType, StringType, StructField, StructType
 
 from rulecast.sources.tables import read_table
 
@@ -110,12 +111,16 @@ def train_toxicity(sample: pa.Table) -> ToxicityModel:
     return ToxicityModel(names[chosen], values[:-1], float(values[-1]))
 
 
-def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
+def score_toxicity(docs: DataFrame, model: ToxicityModel, keep: bool = False) -> DataFrame:
     """(doc_id, score, predicted, offending) of every row of ``docs`` (``doc_id``, ``text``).
 
     ``score``: probability that the whole text is toxic, 0 for a null or empty text;
     ``predicted``: 1 from 0.5; ``offending``: its sentences that score 0.5 or more on their own.
+    With ``keep``, the rows' other columns stay, except those with the results' names.
     """
+    names = ["score", "predicted", "offending"]
+    docs = docs.drop(*names).withColumn("doc_id", F.col("doc_id").cast("long"))
+    docs = docs if keep else docs.select("doc_id", "text")
 
     def scored(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -128,12 +133,14 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
                 for s in np.flatnonzero(toxic >= 0.5):
                     span = data[sentences.cuts[s]:sentences.cuts[s + 1]].tobytes()
                     offending[sentences.doc[s]].append(span.decode("utf-8", "replace").strip())
-                yield pa.RecordBatch.from_arrays(
-                    [batch["doc_id"].slice(rows.start, n), pa.array(score), pa.array((score >= 0.5).astype(np.int32)),
-                     pa.array(offending, pa.list_(pa.string()))], ["doc_id", "score", "predicted", "offending"])
-
-    return (docs.select(F.col("doc_id").cast("long"), "text")
-            .mapInArrow(scored, "doc_id long, score double, predicted int, offending array<string>"))
+                results = [pa.array(score), pa.array((score >= 0.5).astype(np.int32)), pa.array(offending, pa.list_(pa.string()))]
+                own = [c for c in batch.schema.names if keep or c != "text"]
+                yield pa.RecordBatch.from_arrays([*(batch[c].slice(rows.start, n) for c in own), *results], [*own, *names])
+
+    fields = docs.schema if keep else docs.select("doc_id").schema
+    result = StructType([*fields, StructField("score", DoubleType()), StructField("predicted", IntegerType()),
+                         StructField("offending", ArrayType(StringType()))])
+    return docs.mapInArrow(scored, result)
 
 
 def document_toxicity(spark: SparkSession, location: str) -> DataFrame:
