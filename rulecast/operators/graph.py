@@ -32,12 +32,13 @@ def components_of_links(links: DataFrame) -> DataFrame:
                  .select(F.col("a").alias("node"), F.least("low", order(F.col("a")))["node"].alias("low")))
         centres = least.where("node = low").select("low")
         joined = stored(least.where("node != low").join(centres, "low").select("node", F.col("low").alias("to")))
-        labels = stored(labels.join(joined.withColumnRenamed("node", "label"), "label", "left")
-                        .select("node", F.coalesce("to", "label").alias("label")))
+        labels = (labels.join(joined.withColumnRenamed("node", "label"), "label", "left")
+                  .select("node", F.coalesce("to", "label").alias("label")))
         for end in ("a", "b"):
             open_links = (open_links.join(joined.withColumnRenamed("node", end), end, "left")
                           .withColumn(end, F.coalesce("to", end)).drop("to"))
         open_links = stored(open_links.where("a != b").distinct())
+    labels = stored(labels)
     smallest = stored(labels.groupBy("label").agg(F.min("node").alias("component")))
     return labels.join(smallest, "label").select("node", "component")
 
