@@ -85,7 +85,7 @@ def index_keys(sets: DataFrame) -> DataFrame:
 def linked_pairs(docs: DataFrame, sets: DataFrame, pairs: DataFrame) -> DataFrame:
     """The ``pairs`` (a, b) of ``sets`` whose whole shingle sets are similar enough to link."""
     groups = pairs.groupBy("b").agg(F.ceil(F.count("*") / GROUP).alias("parts"))
-    sent = stored(pairs.join(groups, "b").withColumn("part", F.pmod(F.xxhash64("a"), F.col("parts"))))
+    sent = pairs.join(groups, "b").withColumn("part", F.pmod(F.xxhash64("a"), F.col("parts")))
     members = sent.select("b", "part", F.col("a").alias("set"), F.lit(1).alias("place"))
     pivots = sent.select("b", "part", F.col("b").alias("set"), F.lit(0).alias("place")).distinct()
     needed = stored(members.unionByName(pivots).join(sets.select("set", "doc_id"), "set"))
@@ -123,16 +123,16 @@ def near_duplicate_links(docs: DataFrame, sets: DataFrame) -> tuple[DataFrame, D
     while True:
         members = (keys.join(components.withColumnRenamed("node", "set"), "set", "left")
                    .withColumn("component", F.coalesce("component", "set")))
-        unsettled = stored(members.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high"),
-                                                      F.count("*").alias("members"))
-                           .where((F.col("low") != F.col("high")) & (F.col("members") > done)).select("key"))
-        if unsettled.isEmpty():
-            return links, components
+        unsettled = (members.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high"),
+                                                F.count("*").alias("members"))
+                     .where((F.col("low") != F.col("high")) & (F.col("members") > done)).select("key"))
         members = stored(members.join(unsettled, "key"))
+        if members.isEmpty():
+            return links, components
         order = Window.partitionBy("key").orderBy(F.desc("shared"), "n", "set")
-        pivots = stored(members.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= done + more)
-                        .where(F.col("rank") > done)
-                        .select("key", F.col("set").alias("b"), F.col("n").alias("m"), F.col("component").alias("other")))
+        pivots = (members.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= done + more)
+                  .where(F.col("rank") > done)
+                  .select("key", F.col("set").alias("b"), F.col("n").alias("m"), F.col("component").alias("other")))
         met = (members.join(pivots, "key").where(F.col("component") != F.col("other"))
                .where((F.col("n") * 4 >= F.col("m") * 3) & (F.col("m") * 4 >= F.col("n") * 3))
                .select(F.col("set").alias("a"), "b", "n").distinct())
