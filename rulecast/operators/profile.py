@@ -1,8 +1,9 @@
 """Merging linked raw records into one profile row per entity.
 
-Plan shape: the narrow link table is hash-partitioned once by raw id and left
-joined to every declared source in turn (each source is already partitioned by
-its id, so no side is shuffled twice). The joined rows are then aggregated once
+Plan shape: the current records of all sources are one table keyed by source and raw
+id, which the narrow link table joins once. Both sides of that join are shuffled
+for it alone, so adaptive execution can split a record that very many entities
+share. The joined rows are then aggregated once
 by entity id. Every profile column is chosen independently as the non-null value
 of the linked record with the smallest ordering key, using ``min_by``, which
 Spark pre-aggregates map-side; a device owning a large share of all links is
@@ -61,30 +62,20 @@ def merge_records(
     NULL entity id. ``match_source=False`` matches on raw id alone, as id-only
     matching systems do (records of colliding ids then reach the wrong entities).
     """
-    rows = links.select("entity_id", "source", F.col("raw_id").alias(_LINK_ID))
+    cols = payload_columns(records, sources)
+    if not cols:
+        return links.select("entity_id").distinct()
+    found = None
     for table, df in records.items():
         rid = sources[table].id_column
-        side = df.select(F.col(rid).alias(f"_{table}_id"), *prefixed(df, table, exclude=[rid]))
-        cond = rows[_LINK_ID] == side[f"_{table}_id"]
-        if match_source:
-            cond = cond & (rows["source"] == F.lit(table))
-        rows = rows.join(side, cond, "left").drop(f"_{table}_id")
-
-    cols = payload_columns(records, sources)
+        side = df.select(F.lit(table).alias("source"), F.col(rid).alias(_LINK_ID), *prefixed(df, table, exclude=[rid]))
+        found = side if found is None else found.unionByName(side, allowMissingColumns=True)
+    on = ["source", _LINK_ID] if match_source else [_LINK_ID]
+    ids = links.select("entity_id", "source", F.col("raw_id").alias(_LINK_ID))
+    rows = ids.join(found if match_source else found.drop("source"), on, "left")
     if keep_orphans:
-        for table, df in records.items():
-            rid = sources[table].id_column
-            linked = links.where(F.col("source") == table) if match_source else links
-            orphans = df.join(linked.select(F.col("raw_id").alias(rid)), rid, "left_anti")
-            rows = rows.unionByName(
-                orphans.select(
-                    F.lit(None).cast("string").alias("entity_id"),
-                    F.lit(table).alias("source"),
-                    F.col(rid).alias(_LINK_ID),
-                    *prefixed(orphans, table, exclude=[rid]),
-                ),
-                allowMissingColumns=True,
-            )
+        orphans = found.join(ids.select(*on), on, "left_anti").withColumn("entity_id", F.lit(None).cast("string"))
+        rows = rows.unionByName(orphans)
 
     aggs = []
     for table, df in records.items():
@@ -95,6 +86,4 @@ def merge_records(
                 continue
             name = f"{table}_{c}"
             aggs.append(F.min_by(F.col(name), F.when(F.col(name).isNotNull(), key)).alias(name))
-    if not aggs:
-        return rows.select("entity_id").distinct()
     return rows.groupBy("entity_id").agg(*aggs).select("entity_id", *cols)

@@ -144,12 +144,14 @@ def all_types_context(catalog: Catalog, dt: str | None = None) -> DataFrame:
     for i, (entity_type, rules) in enumerate(sets):
         own = [c for c in wide.columns if any(c.startswith(f"{t}_") for t in declared[entity_type])]
         validate_rules(wide.select(*inventory_cols, *own), rules, reserved=INVENTORY_COLUMNS)
-        wide = apply_rules(wide, rules)
+        # a result may bear the name of a column that only other types declare
+        hidden = {r.name: f"_hidden_{r.name}" for r in rules if r.name in wide.columns}
+        wide = apply_rules(wide.withColumnsRenamed(hidden), rules)
         for r in rules:
             alias = f"_t{i}_{r.name}"
             outputs.append((entity_type, r.name, alias))
             wide = wide.withColumn(alias, as_text(wide, r.name))
-        wide = wide.select(*[c for c in wide.columns if c not in {r.name for r in rules} or c in inventory_cols + own])
+        wide = wide.drop(*[r.name for r in rules]).withColumnsRenamed({v: k for k, v in hidden.items()})
     rows = F.explode(F.array(*[
         F.struct(F.lit(t).alias("entity_type"), F.lit(n).alias("column_name"), F.col(a).alias("value"))
         for t, n, a in outputs

@@ -4,21 +4,26 @@ incrementally maintained profile."""
 from __future__ import annotations
 
 import datetime as _dt
+from functools import reduce
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..functions.time import wall_clock
 from ..operators.inventory import all_snapshots
 from ..operators.profile import merge_records, prefixed
 from ..operators.rules import apply_rules, validate_rules
 from ..session import checkpoint_dir
 from ..sources import sinks
-from ..sources.devices import INVENTORY, INVENTORY_COLUMNS, SOURCES
+from ..sources.devices import INVENTORY, INVENTORY_COLUMNS, RECORDS, SEEN_AT, SOURCES
 from ..sources.tables import Catalog
-from .enrichment import (DEVICE, all_types_context, build_profile, consumer_rows, declared_sources,
+from .enrichment import (DEVICE, build_profile, consumer_rows, declared_sources,
                          device_links, key_value_context, rule_sets, source_records)
 from .profile_audits import changed_entity_profiles
 
+#: How long after its time a link or record may still be loaded.
+LATENESS = _dt.timedelta(days=31)
+
 
 def publish_consumer_view(spark: SparkSession, base: str, out: str, dt: str) -> None:
     """Overwrite the published consumer table for snapshot ``dt`` only."""
@@ -32,12 +37,11 @@ def write_business_context(spark: SparkSession, base: str, out_root: str, dt: st
 
 
 def write_multi_entity(spark: SparkSession, base: str, out_root: str, dt: str | None = None) -> None:
-    """Each entity type's key-value context to its own location."""
+    """Each entity type's key-value context to its own location, from a plan of its own that
+    scans only the sources its rules declare."""
     catalog = Catalog(spark, base)
-    ctx = all_types_context(catalog, dt)
     for entity_type in sorted(rule_sets(catalog)):
-        (ctx.where(F.col("entity_type") == entity_type).drop("entity_type")
-         .write.mode("overwrite").partitionBy("column_name")
+        (key_value_context(catalog, entity_type, dt).write.mode("overwrite").partitionBy("column_name")
          .parquet(f"{out_root.rstrip('/')}/entity_type={entity_type}"))
 
 
@@ -53,7 +57,8 @@ def backfill_consumer_view(spark: SparkSession, base: str, out: str) -> list[str
     inventory = catalog(INVENTORY)
     # snapshot dates are a short list of monthly partitions: planning metadata, not data
     wanted = sorted(r[0] for r in inventory.select("dt").distinct().collect() if r[0] is not None)
-    pending = [d for d in wanted if d not in sinks.completed_partitions(spark, out, "dt")]
+    done = sinks.completed_partitions(spark, out, "dt")
+    pending = [d for d in wanted if d not in done]
     if not pending:
         return []
     checkpoint_dir(spark)
@@ -71,18 +76,29 @@ def backfill_consumer_view(spark: SparkSession, base: str, out: str) -> list[str
     return pending
 
 
+def newest_event(catalog: Catalog) -> _dt.datetime | None:
+    """Latest time at which a link was made or a raw record refreshed, among all rows there now."""
+    times = [catalog(RECORDS).agg(F.max(wall_clock(F.col("linked_at"))).alias("t"))]
+    times += [catalog(table).agg(F.max(wall_clock(F.col(c))).alias("t")) for table, c in SEEN_AT.items()]
+    return reduce(DataFrame.unionByName, times).agg(F.max("t")).first()[0]
+
+
 def refresh_stored_profile(spark: SparkSession, base: str, table_root: str, dt: str | None = None) -> str:
     """Merge the profile rows of devices changed since the last run into the stored
-    profile by entity_id, as a new committed version, and remember the run's start
-    as ``since`` for the next run (kept beside the data in the version itself).
-    The first run stores the whole profile."""
-    started = _dt.datetime.now(_dt.timezone.utc).replace(tzinfo=None)
+    profile by entity_id, as a new committed version.
+
+    Each version keeps, as ``_since``, the newest event that its run read, less the time that rows
+    may load late; the next run takes all changes from there on. Devices merged twice
+    stay the same. The first run stores the whole profile.
+    """
+    newest = newest_event(Catalog(spark, base))
     previous = sinks.latest_version(spark, table_root)
-    if previous is None:
+    since = spark.read.parquet(previous).select(F.max("_since")).first()[0] if previous else None
+    if since is None:
         merged = build_profile(Catalog(spark, base), dt)
     else:
-        stored = spark.read.parquet(previous)
-        since = stored.select(F.max("_since")).first()[0]
         changed = changed_entity_profiles(spark, base, dt, since=since.isoformat(sep=" "))
-        merged = stored.drop("_since").join(changed.select("entity_id"), "entity_id", "left_anti").unionByName(changed)
-    return sinks.write_version(merged.withColumn("_since", F.lit(started).cast("timestamp_ntz")), table_root)
+        merged = (spark.read.parquet(previous).drop("_since").join(changed.select("entity_id"), "entity_id", "left_anti")
+                  .unionByName(changed))
+    next_since = newest - LATENESS if newest else None
+    return sinks.write_version(merged.withColumn("_since", F.lit(next_since).cast("timestamp_ntz")), table_root)

@@ -35,16 +35,18 @@ def write_compacted_store(spark: SparkSession, base: str, out: str) -> list[str]
     """Rewrite the store compacted, one dt partition per job into ``out``.
 
     Each snapshot is compacted on its own (partition pruning reads only its
-    rows when the store is partitioned by dt) and recorded when committed, so a
-    stopped rewrite resumes with the remaining snapshots and never touches rows
-    of snapshots it is not writing. Returns the dts written.
+    rows when the store is partitioned by dt) and recorded, when committed, with a checksum
+    of its stored rows. A stopped rewrite resumes with the remaining snapshots; one
+    that has got further publications since is written again. Returns the dts written.
     """
     store = _store(spark, base)
-    # the snapshot dates are a short list of partitions: planning metadata, not data
-    wanted = sorted(r[0] for r in store.select("dt").distinct().collect())
-    pending = [d for d in wanted if d not in sinks.completed_partitions(spark, out, "dt")]
+    digest = F.concat_ws(":", F.lit(""), F.count("*"), F.bit_xor(F.xxhash64(*store.columns)), F.sum(F.hash(*store.columns).cast("long")))
+    # one row per snapshot: planning metadata, not data
+    contents = {r[0]: r[1] for r in store.groupBy("dt").agg(digest).collect()}
+    done = sinks.completed_partitions(spark, out, "dt")
+    pending = sorted(d for d, content in contents.items() if f"{d}{content}" not in done)
     for d in pending:
-        sinks.write_partition(S.compact(store.where(F.col("dt") == d)), out, "dt", d)
+        sinks.write_partition(S.compact(store.where(F.col("dt") == d)), out, "dt", d, content=contents[d])
     return pending
 
 

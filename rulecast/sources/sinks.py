@@ -44,14 +44,16 @@ def completed_partitions(spark: SparkSession, path: str, column: str) -> set[str
     return {r[0] for r in rows}
 
 
-def write_partition(df: DataFrame, path: str, column: str, value: str, sub_partitions: tuple[str, ...] = ()) -> None:
-    """Write one partition as its own job, then record it as committed. A stop
-    between the two only means the partition is written again, identically."""
+def write_partition(df: DataFrame, path: str, column: str, value: str, sub_partitions: tuple[str, ...] = (),
+                    content: str = "") -> None:
+    """Write one partition as its own job, then record it as committed, with the
+    ``content`` it was made from. A stop between the two only means the partition is
+    written again, identically."""
     writer = df.drop(column).write.mode("overwrite")
     if sub_partitions:
         writer = writer.partitionBy(*sub_partitions)
     writer.parquet(f"{path.rstrip('/')}/{column}={value}")
-    mark_committed(df.sparkSession, path, column, value)
+    mark_committed(df.sparkSession, path, column, f"{value}{content}")
 
 
 def new_version(table_root: str) -> tuple[str, str]:

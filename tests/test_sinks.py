@@ -1,5 +1,7 @@
 """Writers: dt-only overwrite, resumable backfill, versioned profile refresh."""
 
+import datetime
+import shutil
 from pathlib import Path
 
 from pyspark.sql import functions as F
@@ -93,3 +95,34 @@ def test_store_compacted_partition_by_partition(spark, sf001, scratch):
     table = spark.read.parquet(out).withColumn("dt", F.col("dt").cast("string"))
     want = store_jobs.store_compact(spark, sf001)
     assert spark_rows(table.select(*want.columns)) == spark_rows(want)
+
+
+def test_compaction_covers_later_publications(spark, sf001, scratch):
+    base, out = f"{scratch}/tables", f"{scratch}/compacted"
+    store = spark.read.parquet(f"{sf001}/attribute_store.parquet")
+    store.write.parquet(f"{base}/attribute_store.parquet")
+    store_jobs.write_compacted_store(spark, base, out)
+    one = store.orderBy("entity_id", "column_name", "dt").limit(1)
+    corrected = one.withColumn("value", F.lit("corrected")).withColumn("published_at", F.expr("timestamp'2027-01-01'"))
+    dt = corrected.first()["dt"]
+    corrected.select(*store.columns).withColumn("published_at", F.col("published_at").cast(store.schema["published_at"].dataType)) \
+        .write.mode("append").parquet(f"{base}/attribute_store.parquet")
+    assert store_jobs.write_compacted_store(spark, base, out) == [dt]
+    assert spark.read.parquet(out).where("value = 'corrected'").count() == 1
+
+
+def test_profile_refresh_takes_links_that_load_late(spark, sf001, scratch):
+    base, root = Path(scratch) / "tables", f"{scratch}/profile"
+    base.mkdir()
+    for table in ("device_inventory", "cmdb_asset", "scan_host", "agent_report", "context_rules"):
+        shutil.copyfile(f"{sf001}/{table}.parquet", base / f"{table}.parquet")
+    links = spark.read.parquet(f"{sf001}/device_record.parquet")
+    newest = links.agg(F.max("linked_at")).first()[0]
+    late = (links.where((F.col("linked_at") > newest - datetime.timedelta(days=20)) & F.col("entity_id").isNotNull())
+            .select("entity_id").distinct().orderBy("entity_id").limit(5))
+    links.join(late, "entity_id", "left_anti").select(*links.columns).write.parquet(f"{base}/device_record.parquet")
+    publish.refresh_stored_profile(spark, str(base), root)
+    recent = links.join(late, "entity_id").select(*links.columns).where(F.col("linked_at") > newest - datetime.timedelta(days=20))
+    recent.write.mode("append").parquet(f"{base}/device_record.parquet")
+    refreshed = publish.refresh_stored_profile(spark, str(base), root)
+    assert spark_rows(spark.read.parquet(refreshed).drop("_since")) == spark_rows(enrichment.entity_profile(spark, str(base)))

@@ -18,8 +18,9 @@ from .test_graph_and_models import brute_components
 
 def test_rule_validation_statuses(spark, sf001, scratch):
     base = Path(scratch) / "tables"
-    shutil.copytree(sf001, base)
-    (base / "context_rules.parquet").unlink()
+    base.mkdir()
+    for table in ("device_inventory", "device_record", "cmdb_asset", "scan_host", "agent_report"):
+        shutil.copyfile(f"{sf001}/{table}.parquet", base / f"{table}.parquet")
     inv, cmdb = ["device_inventory", "cmdb_asset"], ["device_inventory", "cmdb_asset"]
     rows = [
         ("device", 1, "kind", "coalesce(cmdb_asset_os, 'none')", cmdb),
