@@ -8,6 +8,8 @@ merged into a profile.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from .schemas import SCHEMAS
 
@@ -16,13 +18,30 @@ def table_path(base: str, name: str) -> str:
     return f"{base.rstrip('/')}/{name}.parquet"
 
 
+def stored_schema(spark: SparkSession, path: str, schema: T.StructType) -> T.StructType:
+    """``schema`` with the timestamps that the files at ``path`` hold without a time zone marked so.
+
+    Read as zoned, their wall-clock times would move with the session's time zone.
+    """
+    if not any(isinstance(f.dataType, T.TimestampType) for f in schema):
+        return schema
+    held = {f.name: f.dataType for f in spark.read.parquet(path).schema}
+    return T.StructType([T.StructField(f.name, held[f.name]) if isinstance(held.get(f.name), T.TimestampNTZType) else f
+                         for f in schema])
+
+
+def as_declared(df: DataFrame, schema: T.StructType) -> DataFrame:
+    """Zoneless timestamps as the same wall-clock time of the session's zone, the declared type."""
+    return df.select(*[F.col(f.name).cast("timestamp").alias(f.name)
+                       if isinstance(df.schema[f.name].dataType, T.TimestampNTZType) else f.name for f in schema])
+
+
 def read_table(spark: SparkSession, base: str, name: str) -> DataFrame:
     """Read one input table; known tables are read with their declared schema."""
-    reader = spark.read
-    schema = SCHEMAS.get(name)
-    if schema is not None:
-        reader = reader.schema(schema)
-    return reader.parquet(table_path(base, name))
+    path, schema = table_path(base, name), SCHEMAS.get(name)
+    if schema is None:
+        return spark.read.parquet(path)
+    return as_declared(spark.read.schema(stored_schema(spark, path, schema)).parquet(path), schema)
 
 
 class Catalog:

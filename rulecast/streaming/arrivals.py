@@ -31,7 +31,9 @@ COUNT_LOG = T.StructType([
 def hourly_counts(stream: DataFrame) -> DataFrame:
     """Windowed count of valid rows per source and hour, with a 31-day watermark."""
     valid = L.valid_rows(stream, SOURCES).withWatermark("linked_at", LATENESS)
-    return (valid.groupBy(F.col("raw_table_name").alias("source"), F.window("linked_at", "1 hour"))
+    # hours of the wall clock, also where the session's zone is half an hour off
+    past = stream.sparkSession.sql("SELECT unix_seconds(timestamp'2026-01-01 00:00:00') % 3600").first()[0]
+    return (valid.groupBy(F.col("raw_table_name").alias("source"), F.window("linked_at", "1 hour", startTime=f"{past} seconds"))
             .agg(F.count(F.lit(1)).alias("n_rows"))
             .select("source", F.col("window.start").alias("window_start"), "n_rows"))
 

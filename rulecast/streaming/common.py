@@ -24,6 +24,7 @@ from pyspark.sql import types as T
 
 from ..session import checkpoint_dir
 from ..sources import sinks
+from ..sources.tables import as_declared, stored_schema, table_path
 
 
 def stream_path(base: str, name: str) -> str:
@@ -34,10 +35,10 @@ def stream_path(base: str, name: str) -> str:
 
 def read_stream(spark: SparkSession, base: str, name: str, schema: T.StructType,
                 max_files_per_trigger: int | None = None) -> DataFrame:
-    reader = spark.readStream.schema(schema)
+    reader = spark.readStream.schema(stored_schema(spark, table_path(base, name), schema))
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.parquet(stream_path(base, name))
+    return as_declared(reader.parquet(stream_path(base, name)), schema)
 
 
 def write_batch(df: DataFrame, log_root: str, batch_id: int) -> None:

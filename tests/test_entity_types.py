@@ -5,7 +5,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from rulecast.model import RuleSetError
-from rulecast.plans.enrichment import all_types_context
+from rulecast.plans.enrichment import all_types_context, entity_profile
 from rulecast.sources.schemas import CONTEXT_RULES
 from rulecast.sources.tables import Catalog
 
@@ -41,3 +41,15 @@ def test_rule_set_with_a_repeated_name_stops(spark, sf001):
     rows = DEVICE + [("device", 3, "kind", "'x'", [])]
     with pytest.raises(RuleSetError, match="'kind'"):
         all_types_context(with_rules(spark, sf001, rows))
+
+
+def test_a_result_may_bear_another_types_column_name(spark, sf001):
+    catalog = with_rules(spark, sf001, [
+        ("device", 1, "scan_host_os", "coalesce(cmdb_asset_os, '-')", ["device_inventory", "cmdb_asset"]),
+        ("scan_device", 1, "system", "coalesce(scan_host_os, '-')", ["device_inventory", "scan_host"])])
+    got = {(r["entity_type"], r["entity_id"]): r["value"] for r in all_types_context(catalog).collect()}
+    profile = entity_profile(spark, sf001).collect()
+    assert len(got) == 2 * len(profile)
+    for r in profile:
+        assert got["device", r["entity_id"]] == ("-" if r["cmdb_asset_os"] is None else r["cmdb_asset_os"])
+        assert got["scan_device", r["entity_id"]] == ("-" if r["scan_host_os"] is None else r["scan_host_os"])
