@@ -1,11 +1,11 @@
 """Connected components by repeated star contraction, as DataFrame joins.
 
-In each round every node looks at the smallest of its neighbours and itself, in an
-order that a hash draws anew each round. Nodes whose smallest neighbour is its own smallest
-join it; the links between joined nodes disappear, and the rest go on. A
-constant share of the open nodes joins per round, whatever the links look like, so
-the rounds grow with the logarithm of the longest chain, and settled components
-take no part in later ones. The loop ends when no link is left.
+In each round every node looks at the first of its neighbours and itself, where nodes
+with more links come first, and a hash drawn anew each round orders those with about as
+many. Nodes whose first neighbour is its own first join it; the links between joined
+nodes disappear, and the rest go on. The centre of a star takes in all of it at once, a
+constant share of a chain joins per round, and settled components take no part in
+later ones. The loop ends when no link is left.
 
 Neighbours are reduced by map-side combined aggregations, and joins run between
 stored tables, so adaptive execution can split the keys of nodes with very many links.
@@ -26,12 +26,14 @@ def components_of_links(links: DataFrame) -> DataFrame:
     drawn = 0
     while not open_links.isEmpty():
         drawn += 1
-        order = lambda node: F.struct(F.xxhash64(F.lit(drawn), node).alias("drawn"), node.alias("node"))
         ends = open_links.unionByName(open_links.select(F.col("b").alias("a"), F.col("a").alias("b")))
-        least = (ends.groupBy("a").agg(F.min(order(F.col("b"))).alias("low"))
-                 .select(F.col("a").alias("node"), F.least("low", order(F.col("a")))["node"].alias("low")))
-        centres = least.where("node = low").select("low")
-        joined = stored(least.where("node != low").join(centres, "low").select("node", F.col("low").alias("to")))
+        ranks = stored(ends.groupBy(F.col("a").alias("b")).agg((-F.floor(F.log2(F.count("*")))).alias("few"))
+                       .select("b", F.struct("few", F.xxhash64(F.lit(drawn), "b").alias("drawn"), F.col("b").alias("node")).alias("rank")))
+        own = ranks.select(F.col("b").alias("a"), "rank")
+        first = (ends.join(ranks, "b").select("a", "rank").unionByName(own).groupBy("a").agg(F.min("rank")["node"].alias("low"))
+                 .withColumnRenamed("a", "node"))
+        centres = first.where("node = low").select("low")
+        joined = stored(first.where("node != low").join(centres, "low").select("node", F.col("low").alias("to")))
         labels = (labels.join(joined.withColumnRenamed("node", "label"), "label", "left")
                   .select("node", F.coalesce("to", "label").alias("label")))
         for end in ("a", "b"):
