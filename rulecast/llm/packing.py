@@ -17,6 +17,7 @@ from collections.abc import Iterator, Mapping
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -31,6 +32,8 @@ WINDOW = 2048
 PIECE = 256
 #: Rounds packed by one task: about this many windows, the last of which may stay short.
 ROUNDS = 1024
+#: Documents that are cut at once.
+ROWS = 512
 
 _PIECES = ("doc_id long, start long, length long, doc_tokens long, sequence_id long, offset long, ids binary")
 
@@ -94,14 +97,19 @@ def pack_sequences(docs: DataFrame, mixture: Mapping[str | None, float] | None =
 
     def sliced(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for row in range(batch.num_rows):
-                n, cuts = batch["n"][row].as_py(), batch["cuts"].slice(row, 1).flatten()
-                ids = unpack_bits(batch["ids"][row].as_py(), batch["bits"][row].as_py(), 0, n)
-                starts, lengths = cuts.field("start").to_numpy(), cuts.field("length").to_numpy()
+            for lo in range(0, batch.num_rows, ROWS):
+                part = batch.slice(lo, ROWS)
+                cuts, n, bits = part["cuts"].flatten(), part["n"].to_numpy(), part["bits"][0].as_py()
+                pieces = pc.list_value_length(part["cuts"]).to_numpy()
+                ends = np.cumsum(pieces)
+                starts, stops = cuts.field("start").to_numpy(), cuts.field("start").to_numpy() + cuts.field("length").to_numpy()
+                ids = []
+                for packed, size, first, last in zip(part["ids"].to_pylist(), n, ends - pieces, ends):
+                    whole = unpack_bits(packed, bits, 0, int(size)).tobytes()
+                    ids += [whole[4 * s:4 * e] for s, e in zip(starts[first:last], stops[first:last])]
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array([batch["doc_id"][row].as_py()] * len(cuts), pa.int64()), cuts.field("start"),
-                     cuts.field("length"), pa.array([n] * len(cuts), pa.int64()), cuts.field("sequence_id"),
-                     cuts.field("offset"), pa.array([ids[s:s + k].tobytes() for s, k in zip(starts, lengths)], pa.binary())],
+                    [part["doc_id"].take(pa.array(np.repeat(np.arange(len(n)), pieces))), cuts.field("start"), cuts.field("length"),
+                     pa.array(np.repeat(n, pieces)), cuts.field("sequence_id"), cuts.field("offset"), pa.array(ids, pa.binary())],
                     ["doc_id", "start", "length", "doc_tokens", "sequence_id", "offset", "ids"])
 
     return tokens.join(cuts, "row").select("doc_id", "n", "bits", "ids", "cuts").mapInArrow(sliced, _PIECES)

@@ -18,7 +18,7 @@ from tokenizers import Tokenizer
 
 BYTE_BPE = "byte_bpe_50k.json"
 #: Pieces that one worker keeps; others are encoded whenever they occur.
-MEMO_PIECES = 800_000
+MEMO_PIECES = 1_500_000
 #: Blank as the vocabulary's split pattern has it: Python's \\s without four control characters.
 _PIECE = re.compile(r"[^\S\x1c-\x1f]*[\S\x1c-\x1f]+|[^\S\x1c-\x1f]+")
 
