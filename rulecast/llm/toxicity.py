@@ -74,29 +74,43 @@ class ToxicityModel:
 def train_toxicity(sample: pa.Table) -> ToxicityModel:
     """Fits the model to (text, label) rows. Without toxic rows nothing counts as evidence."""
     label = sample["label"].to_numpy()
-    parts = [(rows.start, Sentences(data, offsets)) for rows, data, offsets in buffers(sample["text"])]
-    if not parts:
+    if not len(label):
         return ToxicityModel(np.zeros(0, np.uint64), np.zeros(0), 0.0)
-    terms = np.concatenate([s.terms for _, s in parts])
-    doc = np.concatenate([start + s.doc for start, s in parts])
-    before = np.cumsum([0] + [len(s.doc) for _, s in parts])
-    sentence = np.concatenate([n + s.of_term for n, (_, s) in zip(before, parts)])
-
-    names, place = np.unique(terms, return_inverse=True)
-    seen = np.divmod(np.unique(place * len(label) + doc[sentence]), len(label))
+    # First each document's distinct terms, to choose the evidence; only that is kept of the sentences.
+    terms, owners = [], []
+    for rows, data, offsets in buffers(sample["text"]):
+        sentences = Sentences(data, offsets)
+        doc = sentences.doc[sentences.of_term]
+        order = np.lexsort((sentences.terms, doc))
+        term, doc = sentences.terms[order], doc[order]
+        new = np.ones(len(term), bool)
+        new[1:] = (term[1:] != term[:-1]) | (doc[1:] != doc[:-1])
+        terms.append(term[new])
+        owners.append((rows.start + doc[new]).astype(np.int32))
+    names, place = np.unique(np.concatenate(terms), return_inverse=True)
+    owner = np.concatenate(owners)
+    del terms, owners
     toxic = max(1.0, label.sum())
     clean = max(1.0, len(label) - toxic)
-    in_toxic = np.bincount(seen[0], label[seen[1]], len(names))
-    in_all = np.bincount(seen[0], minlength=len(names))
+    in_toxic = np.bincount(place, label[owner], len(names))
+    in_all = np.bincount(place, minlength=len(names))
     rate = in_all / len(label)
     error = np.sqrt(rate * (1 - rate) * (1 / toxic + 1 / clean)) + 1e-12
     z = (in_toxic / toxic - (in_all - in_toxic) / clean) / error
     chosen = np.flatnonzero((in_all >= LEAST_DOCS) & (np.abs(z) >= LEAST_Z))
 
     model = ToxicityModel(names[chosen], np.zeros(len(chosen)), -2.0)
-    found, feature = model.known(terms)
-    sentence, at = np.unique(sentence[found], return_inverse=True)
-    doc = doc[sentence]
+    feature, sentence, doc, before = [], [], [], 0
+    for rows, data, offsets in buffers(sample["text"]):
+        sentences = Sentences(data, offsets)
+        found, known = model.known(sentences.terms)
+        feature.append(known)
+        sentence.append(before + sentences.of_term[found])
+        doc.append(rows.start + sentences.doc[sentences.of_term[found]])
+        before += len(sentences.doc)
+    feature = np.concatenate(feature)
+    _, first, at = np.unique(np.concatenate(sentence), return_index=True, return_inverse=True)
+    doc = np.concatenate(doc)[first]
     values = np.r_[np.sign(z[chosen]) * 2, model.bias]
     mean, spread = np.zeros(len(values)), np.zeros(len(values))
     for step in range(1, STEPS + 1):
