@@ -18,8 +18,8 @@ from ..operators import links as L
 from ..operators.inventory import latest_dt, snapshot
 from ..operators.records import current_records
 from ..operators.reshape import unpivot_context
-from ..operators.rules import apply_rules
-from ..sources.devices import INVENTORY, RECORDS, SEEN_AT, SOURCES
+from ..operators.rules import apply_rules, validate_rules
+from ..sources.devices import INVENTORY, INVENTORY_COLUMNS, RECORDS, SEEN_AT, SOURCES
 from ..sources.tables import Catalog, read_table
 from .enrichment import DEVICE, build_profile, consumer_rows, key_value_context, rule_sets, declared_sources
 
@@ -252,9 +252,13 @@ def rule_preview_sample(spark: SparkSession, base: str, dt: str | None = None,
     of a full run."""
     catalog = Catalog(spark, base)
     sampled = catalog.with_table(RECORDS, sample_entities(catalog(RECORDS).where(F.col("entity_id").isNotNull()), fraction, seed))
-    sampled = sampled.with_table(INVENTORY, sample_entities(catalog(INVENTORY), fraction, seed))
+    # the newest snapshot of the whole inventory: a small sample may hold none of its devices
+    inventory = catalog(INVENTORY)
+    rows = inventory.where(F.col("dt") == (F.lit(dt) if dt is not None else latest_dt(inventory)))
+    sampled = sampled.with_table(INVENTORY, sample_entities(rows, fraction, seed))
     rules = rule_sets(catalog).get(DEVICE, [])
     profile = build_profile(sampled, dt, declared_sources(DEVICE, rules))
+    validate_rules(profile, rules, reserved=INVENTORY_COLUMNS)
     kv = unpivot_context(apply_rules(profile, rules), [r.name for r in rules])
     counts = kv.groupBy("column_name", "value").agg(F.count(F.lit(1)).alias("n_sampled"))
     # every sampled device has one row per rule, so a rule's counts sum to the sample size
