@@ -13,9 +13,13 @@ chance of about 1 in 10^8 per pair; for sets within PREFIX, always.
 
 The sets of a key are not paired with each other. They are compared, whole, with a pivot: the
 set with the most common content. What links joins its component; keys whose sets are
-all in one component are done, the others go on with 16 times as many pivots, until each
+all in one component are done, the others go on with many more pivots, until each
 set has met every pivot outside its component. So no link between components is lost, and
 a group of thousands of near copies costs little more than one comparison each.
+
+Sets that quote the same text but don't link would still all meet. So before the large steps
+the shingles that only one of the remaining sets holds are counted: no other set can share them,
+which bounds a set's similarity to any other, and pairs whose bound is too low are left out.
 """
 
 from __future__ import annotations
@@ -68,18 +72,45 @@ def least_common(n: str = "n"):
 
 
 def index_keys(sets: DataFrame) -> DataFrame:
-    """(key, set, n, shared): the single shingles and combinations by which similar sets meet."""
+    """(key, set, n, core, place): the single shingles and combinations by which similar sets meet.
+
+    ``place`` orders the sets, those with the most common content first; ``core`` is the
+    number of shingles that a set may share with others, at first all ``n``.
+    """
     tokens = sets.select("set", "n", F.explode("prefix").alias("token"))
     held = stored(tokens.groupBy("token").agg(F.count("*").alias("sets")).where("sets > 1"))
     shared = (tokens.join(held, "token").groupBy("set", "n")
-              .agg(F.sort_array(F.collect_list(F.struct("token", (F.col("sets") > RARE).alias("frequent")))).alias("shared")))
+              .agg(F.sort_array(F.collect_list(F.struct("token", (F.col("sets") > RARE).alias("frequent")))).alias("shared"),
+                   F.sum("sets").alias("common")))
     frequent = F.transform(F.filter("shared", lambda x: x["frequent"]), lambda x: x["token"])
     rare = F.transform(F.filter("shared", lambda x: ~x["frequent"]), lambda x: x["token"])
     pairs = F.transform(F.arrays_zip(F.slice("frequent", 1, F.greatest(F.size("frequent") - 1, F.lit(0))).alias("a"),
                                      F.slice("frequent", 2, PREFIX).alias("b")), lambda x: F.xxhash64(x["a"], x["b"]))
-    return (shared.select("set", "n", F.size("shared").alias("shared"), rare.alias("rare"), frequent.alias("frequent"))
+    return (shared.select("set", "n", "common", rare.alias("rare"), frequent.alias("frequent"))
             .withColumn("combined", F.when(F.size("frequent") >= least_common(), pairs).otherwise(F.array().cast("array<long>")))
-            .select(F.explode(F.concat("rare", "combined")).alias("key"), "set", "n", "shared"))
+            .select(F.explode(F.concat("rare", "combined")).alias("key"), "set", "n", "common")
+            .select("key", "set", "n", F.col("n").alias("core"), F.struct((-F.col("common")).alias("rare"), "n", "set").alias("place")))
+
+
+def with_core(docs: DataFrame, sets: DataFrame, keys: DataFrame) -> DataFrame:
+    """``keys`` with ``core`` counted over the sets in it."""
+    needed = stored(keys.select("set").distinct().join(sets.select("set", "doc_id"), "set"))
+
+    def shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            names = batch["set"].to_numpy()
+            for rows, data, offsets in buffers(batch["text"]):
+                found = [s if len(s) and digest(s) == name else s[:0]
+                         for name, s in zip(names[rows], Words(data, offsets).shingles())]
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(np.concatenate(found).view(np.int64)), pa.array(np.repeat(names[rows], [len(s) for s in found]))],
+                    ["shingle", "set"])
+
+    held = (docs.select(F.col("doc_id").cast("long"), "text").join(needed, "doc_id").select("set", "text")
+            .mapInArrow(shingles, "shingle long, set long"))
+    own = stored(held.groupBy("shingle").agg(F.count("*").alias("sets"), F.min("set").alias("set")).where("sets = 1")
+                 .groupBy("set").agg(F.count("*").alias("own")))
+    return (keys.join(own, "set", "left").withColumn("core", F.col("n") - F.coalesce("own", F.lit(0))).drop("own"))
 
 
 def linked_pairs(docs: DataFrame, sets: DataFrame, pairs: DataFrame) -> DataFrame:
@@ -121,27 +152,34 @@ def near_duplicate_links(docs: DataFrame, sets: DataFrame) -> tuple[DataFrame, D
     components = spark.createDataFrame([], "node long, component long")
     done, more = 0, 1
     while True:
+        if more > RARE:
+            keys = with_core(docs, sets, keys)
         members = (keys.join(components.withColumnRenamed("node", "set"), "set", "left")
                    .withColumn("component", F.coalesce("component", "set")))
-        unsettled = (members.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high"),
+        open_component = F.when(F.col("core") * 4 >= F.col("n") * 3, F.col("component"))
+        unsettled = (members.groupBy("key").agg(F.min(open_component).alias("low"), F.max(open_component).alias("high"),
                                                 F.count("*").alias("members"))
                      .where((F.col("low") != F.col("high")) & (F.col("members") > done)).select("key"))
         members = stored(members.join(unsettled, "key"))
         if members.isEmpty():
             return links, components
-        order = Window.partitionBy("key").orderBy(F.desc("shared"), "n", "set")
+        keys = members.drop("component")
+        order = Window.partitionBy("key").orderBy("place")
         pivots = (members.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= done + more)
                   .where(F.col("rank") > done)
-                  .select("key", F.col("set").alias("b"), F.col("n").alias("m"), F.col("component").alias("other")))
-        met = (members.join(pivots, "key").where(F.col("component") != F.col("other"))
-               .where((F.col("n") * 4 >= F.col("m") * 3) & (F.col("m") * 4 >= F.col("n") * 3))
+                  .select("key", F.col("set").alias("b"), F.col("n").alias("m"), F.col("core").alias("other_core"),
+                          F.col("component").alias("other"), F.col("place").alias("other_place")))
+        # Sets of n and m shingles that share s of them are similar if s / (n + m - s) is 3 / 4 or more.
+        # Those before a pivot were pivots themselves.
+        met = (members.join(pivots, "key").where((F.col("component") != F.col("other")) & (F.col("place") > F.col("other_place")))
+               .where(F.least("core", "other_core") * 7 >= (F.col("n") + F.col("m")) * 3)
                .select(F.col("set").alias("a"), "b", "n").distinct())
         prefixes = sets.select("set", "prefix")
         likely = (met.join(prefixes.toDF("a", "prefix_a"), "a").join(prefixes.toDF("b", "prefix_b"), "b")
                   .where(F.size(F.array_intersect("prefix_a", "prefix_b")) >= least_common()).select("a", "b"))
         links = stored(links.unionByName(linked_pairs(docs, sets, stored(likely))))
         components = stored(components_of_links(links))
-        done, more = done + more, more * 16
+        done, more = done + more, RARE if more == 1 else more * 256
 
 
 def near_duplicates(docs: DataFrame) -> DataFrame:
