@@ -152,8 +152,6 @@ def near_duplicate_links(docs: DataFrame, sets: DataFrame) -> tuple[DataFrame, D
     components = spark.createDataFrame([], "node long, component long")
     done, more = 0, 1
     while True:
-        if more > RARE:
-            keys = with_core(docs, sets, keys)
         members = (keys.join(components.withColumnRenamed("node", "set"), "set", "left")
                    .withColumn("component", F.coalesce("component", "set")))
         open_component = F.when(F.col("core") * 4 >= F.col("n") * 3, F.col("component"))
@@ -163,6 +161,8 @@ def near_duplicate_links(docs: DataFrame, sets: DataFrame) -> tuple[DataFrame, D
         members = stored(members.join(unsettled, "key"))
         if members.isEmpty():
             return links, components
+        if more > RARE:
+            members = stored(with_core(docs, sets, members))
         keys = members.drop("component")
         order = Window.partitionBy("key").orderBy("place")
         pivots = (members.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= done + more)
