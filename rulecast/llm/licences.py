@@ -1,15 +1,17 @@
 """Licence scans: which licence a file states, or inherits from the directories above it.
 
-Statements are the lines of a text that speak of licences; licence files count whole. Their
-words, weighted by rarity (TF-IDF), are compared with licence templates by cosine. A file
-that states nothing has the licence of the licence file in the nearest directory above.
+Statements are the lines of a text that speak of licences; of licence files, the whole text
+is one more. Their words, weighted by rarity (TF-IDF), are compared by cosine with licence
+templates: short notices and full licence texts. A file that states nothing has the licence
+of the licence file in the nearest directory above.
 
 Vectors are rows of (text, word, weight), so everything is a join or an aggregation.
 """
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Iterable
+from pathlib import Path
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -26,7 +28,10 @@ TEMPLATES = {
     "MIT": "Released under the MIT License",
     "MPL-2.0": "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0",
 }
-#: A line that may state a licence, and a file that holds nothing but one.
+#: Full licence texts, each in a file named by its SPDX identifier.
+TEXTS = {path.stem: path.read_text("utf-8") for path in sorted((Path(__file__).parent / "licence_texts").glob("*.txt"))}
+ALL_TEMPLATES = (*TEMPLATES.items(), *TEXTS.items())
+#: A line that may state a licence, and a file whose text is one, or states it.
 STATEMENT = r"(?i)licen[sc]e|redistribution and use|public domain"
 LICENCE_FILE = r"(?i)(^|/)(licen[sc]e|copying|notice)(\.(txt|md))?$"
 LEAST_COSINE = 0.5
@@ -37,34 +42,37 @@ def words_of(text: Column) -> Column:
     return F.regexp_extract_all(F.lower(text), F.lit(r"[\p{L}\p{N}]+"), F.lit(0))
 
 
-def match_templates(statements: DataFrame, templates: Mapping[str, str] = TEMPLATES, least: float = LEAST_COSINE) -> DataFrame:
+def match_templates(statements: DataFrame, templates: Iterable[tuple[str, str]] = ALL_TEMPLATES,
+                    least: float = LEAST_COSINE) -> DataFrame:
     """(statement, licence, cosine): the closest template of each distinct ``statement`` text, if close enough.
 
-    A word's rarity is counted over the templates and all distinct statements; words that no
-    template has only lengthen a statement's vector. Ties go to the first identifier.
+    ``templates`` are pairs of identifier and text, any number for a licence. A word's rarity is
+    counted over the templates and all distinct statements; words that no template has only
+    lengthen a statement's vector. Ties go to the first identifier.
     """
     spark = statements.sparkSession
-    known = spark.createDataFrame(list(templates.items()), "licence string, text string")
-    texts = stored(statements.select("statement").distinct())
-    count = lambda df, key, text: df.select(key, F.explode(words_of(F.col(text))).alias("word")).groupBy(key, "word").agg(
+    known = spark.createDataFrame([(n, *pair) for n, pair in enumerate(templates)], "template long, licence string, text string")
+    texts = stored(statements.select("statement").distinct().withColumn("id", F.monotonically_increasing_id()))
+    count = lambda df, key, text: df.select(*key, F.explode(words_of(F.col(text))).alias("word")).groupBy(*key, "word").agg(
         F.count("*").alias("times"))
-    found, wanted = stored(count(texts, "statement", "statement")), stored(count(known, "licence", "text"))
-    total = texts.count() + len(templates)
+    found, wanted = stored(count(texts, ["id"], "statement")), stored(count(known, ["template", "licence"], "text"))
+    total = texts.count() + known.count()
     rarity = stored(found.select("word").unionByName(wanted.select("word")).groupBy("word").agg(
         F.log((F.lit(total) + 1) / F.count("*")).alias("rarity")))
 
     def weighted(df: DataFrame, key: str) -> DataFrame:
         weights = df.join(rarity, "word").withColumn("weight", F.col("times") * F.col("rarity"))
         length = weights.groupBy(key).agg(F.sqrt(F.sum(F.col("weight") ** 2)).alias("length"))
-        return weights.join(length, key).select(key, "word", (F.col("weight") / F.col("length")).alias("weight"))
+        return weights.join(length, key).withColumn("weight", F.col("weight") / F.col("length")).drop("times", "rarity", "length")
 
-    cosine = (weighted(found, "statement").join(weighted(wanted, "licence").withColumnRenamed("weight", "other"), "word")
-              .groupBy("statement", "licence").agg(F.sum(F.col("weight") * F.col("other")).alias("cosine")))
-    first = Window.partitionBy("statement").orderBy(F.desc("cosine"), "licence")
-    return cosine.where(F.col("cosine") >= least).withColumn("place", F.row_number().over(first)).where("place = 1").drop("place")
+    cosine = (weighted(found, "id").join(weighted(wanted, "template").withColumnRenamed("weight", "other"), "word")
+              .groupBy("id", "template", "licence").agg(F.sum(F.col("weight") * F.col("other")).alias("cosine")))
+    first = Window.partitionBy("id").orderBy(F.desc("cosine"), "licence", "template")
+    best = cosine.where(F.col("cosine") >= least).withColumn("place", F.row_number().over(first)).where("place = 1")
+    return texts.join(best, "id").select("statement", "licence", "cosine")
 
 
-def scan_licences(files: DataFrame, templates: Mapping[str, str] = TEMPLATES) -> DataFrame:
+def scan_licences(files: DataFrame, templates: Iterable[tuple[str, str]] = ALL_TEMPLATES) -> DataFrame:
     """(path, licence, stated_in, cosine) of every row of ``files`` (``path``, ``text``).
 
     ``stated_in`` is the file itself or the licence file it inherits from; all three are null if
@@ -74,7 +82,7 @@ def scan_licences(files: DataFrame, templates: Mapping[str, str] = TEMPLATES) ->
     whole = F.coalesce(F.col("path").rlike(LICENCE_FILE), F.lit(False))
     lines = F.filter(F.split("text", _SENTENCE), lambda line: line.rlike(STATEMENT))
     stated = stored(rows.where(whole | F.col("text").rlike(STATEMENT))
-                    .select("row", "path", whole.alias("is_file"), F.explode(F.when(whole, F.array("text")).otherwise(lines)).alias("statement")))
+                    .select("row", "path", whole.alias("is_file"), F.explode(F.when(whole, F.array_append(lines, F.col("text"))).otherwise(lines)).alias("statement")))
     best = F.max_by(F.struct("licence", "cosine"), F.struct("cosine", "licence")).alias("best")
     own = stored(stated.join(stored(match_templates(stated, templates)), "statement")
                  .groupBy("row", "path", "is_file").agg(best).select("row", "path", "is_file", "best.*"))

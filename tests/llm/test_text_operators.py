@@ -167,6 +167,16 @@ def test_licences_are_inherited_from_the_nearest_directory(spark):
                    "r/q.py": ("MIT", "r/LICENSE")}
 
 
+def test_licence_files_hold_full_texts_or_notices_in_long_texts(spark):
+    # The copyright holders and the prose are made up for the test.
+    holder = lambda name: re.sub(r"Copyright \(c\) <.*", "Copyright (c) 2021 Example Works Ltd and others", licences.TEXTS[name])
+    long = " ".join(prose(5, 800))
+    rows = [(f"{name}/LICENSE", holder(name)) for name in licences.TEXTS] + [(f"{name}/a/x.py", "code") for name in licences.TEXTS]
+    rows += [("n/COPYING", f"{long}.\nReleased under the MIT License.\n{long}"), ("n/x.py", "code"), ("o/LICENSE", long), ("o/x.py", "code")]
+    got = {r["path"]: r["licence"] for r in licences.scan_licences(spark.createDataFrame(rows, "path string, text string")).collect()}
+    assert got == {p: {"n": "MIT", "o": None}.get(p.split("/")[0], p.split("/")[0]) for p, _ in rows}
+
+
 def test_words_split_like_the_pattern():
     texts = ["A b\tC", "", None, " x\x0by ", "Ünï ÄB"]
     for _, data, offsets in buffers(pa.array(texts)):
