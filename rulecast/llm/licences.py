@@ -1,9 +1,9 @@
 """Licence scans: which licence a file states, or inherits from the directories above it.
 
 Statements are the lines of a text that speak of licences; of licence files, the whole text
-is one more. Their words, weighted by rarity (TF-IDF), are compared by cosine with licence
-templates: short notices and full licence texts. A file that states nothing has the licence
-of the licence file in the nearest directory above.
+is one more. Their words, weighted by rarity among licences (TF-IDF), are compared by cosine
+with licence templates: short notices and full licence texts. A file that states nothing has
+the licence of the licence file in the nearest directory above.
 
 Vectors are rows of (text, word, weight), so everything is a join or an aggregation.
 """
@@ -28,9 +28,31 @@ TEMPLATES = {
     "MIT": "Released under the MIT License",
     "MPL-2.0": "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0",
 }
+_GNU = {"AGPL-3.0-only": ("Affero ", "AGPL", "3"), "GPL-2.0-only": ("", "GPL", "2"), "GPL-3.0-only": ("", "GPL", "3"),
+        "LGPL-2.1-only": ("Lesser ", "LGPL", "2.1"), "LGPL-3.0-only": ("Lesser ", "LGPL", "3")}
+_CREATIVE_COMMONS = {"BY": "Attribution", "BY-SA": "Attribution-ShareAlike", "BY-ND": "Attribution-NoDerivatives",
+                     "BY-NC": "Attribution-NonCommercial", "BY-NC-SA": "Attribution-NonCommercial-ShareAlike",
+                     "BY-NC-ND": "Attribution-NonCommercial-NoDerivatives"}
+#: Other ways to state a licence, as pairs of identifier and notice.
+NOTICES = (
+    ("AGPL-3.0-only", "GNU Affero General Public License"),
+    ("Apache-2.0", "Apache License 2.0"),
+    ("Apache-2.0", "Licensed under Apache-2.0"),
+    ("BSD-2-Clause", "Licensed under the BSD 2-Clause License"),
+    ("BSD-3-Clause", "Licensed under the BSD 3-Clause License"),
+    ("MIT", "Licensed under the MIT License"),
+    ("MPL-2.0", "Licensed under the Mozilla Public License 2.0"),
+    ("MPL-2.0", "Licensed under MPL-2.0"),
+    *((licence, text) for licence, (kind, short, version) in _GNU.items() for text in (
+        f"Licensed under the GNU {kind}General Public License, version {version}",
+        f"Licensed under {short} {version}", f"Licensed under the {short}v{version}")),
+    *((f"CC-{short}-4.0", text) for short, name in _CREATIVE_COMMONS.items() for text in (
+        f"Licensed under CC {short} 4.0", f"Creative Commons {name} 4.0 International Public License",
+        f"Licensed under a Creative Commons {name} 4.0 International License")),
+)
 #: Full licence texts, each in a file named by its SPDX identifier.
 TEXTS = {path.stem: path.read_text("utf-8") for path in sorted((Path(__file__).parent / "licence_texts").glob("*.txt"))}
-ALL_TEMPLATES = (*TEMPLATES.items(), *TEXTS.items())
+ALL_TEMPLATES = (*TEMPLATES.items(), *NOTICES, *TEXTS.items())
 #: A line that may state a licence, and a file whose text is one, or states it.
 STATEMENT = r"(?i)licen[sc]e|redistribution and use|public domain"
 LICENCE_FILE = r"(?i)(^|/)(licen[sc]e|copying|notice)(\.(txt|md))?$"
@@ -46,9 +68,9 @@ def match_templates(statements: DataFrame, templates: Iterable[tuple[str, str]]
                     least: float = LEAST_COSINE) -> DataFrame:
     """(statement, licence, cosine): the closest template of each distinct ``statement`` text, if close enough.
 
-    ``templates`` are pairs of identifier and text, any number for a licence. A word's rarity is
-    counted over the templates and all distinct statements; words that no template has only
-    lengthen a statement's vector. Ties go to the first identifier.
+    ``templates`` are pairs of identifier and text, any number for a licence. A word is the rarer
+    the fewer licences have it in a template, so other statements don't change a match. Words that
+    no template has only lengthen a statement's vector. Ties go to the first template.
     """
     spark = statements.sparkSession
     known = spark.createDataFrame([(n, *pair) for n, pair in enumerate(templates)], "template long, licence string, text string")
@@ -56,18 +78,19 @@ def match_templates(statements: DataFrame, templates: Iterable[tuple[str, str]]
     count = lambda df, key, text: df.select(*key, F.explode(words_of(F.col(text))).alias("word")).groupBy(*key, "word").agg(
         F.count("*").alias("times"))
     found, wanted = stored(count(texts, ["id"], "statement")), stored(count(known, ["template", "licence"], "text"))
-    total = texts.count() + known.count()
-    rarity = stored(found.select("word").unionByName(wanted.select("word")).groupBy("word").agg(
-        F.log((F.lit(total) + 1) / F.count("*")).alias("rarity")))
+    licences = known.select("licence").distinct().count()
+    rarity = stored(wanted.groupBy("word").agg(F.log((F.lit(licences) + 1) / F.count_distinct("licence")).alias("rarity")))
 
     def weighted(df: DataFrame, key: str) -> DataFrame:
-        weights = df.join(rarity, "word").withColumn("weight", F.col("times") * F.col("rarity"))
+        weights = df.join(F.broadcast(rarity), "word", "left").withColumn(
+            "weight", F.col("times") * F.coalesce("rarity", F.log(F.lit(licences + 1))))
         length = weights.groupBy(key).agg(F.sqrt(F.sum(F.col("weight") ** 2)).alias("length"))
         return weights.join(length, key).withColumn("weight", F.col("weight") / F.col("length")).drop("times", "rarity", "length")
 
-    cosine = (weighted(found, "id").join(weighted(wanted, "template").withColumnRenamed("weight", "other"), "word")
+    others = stored(weighted(wanted, "template").withColumnRenamed("weight", "other"))
+    cosine = (weighted(found, "id").join(F.broadcast(others), "word")
               .groupBy("id", "template", "licence").agg(F.sum(F.col("weight") * F.col("other")).alias("cosine")))
-    first = Window.partitionBy("id").orderBy(F.desc("cosine"), "licence", "template")
+    first = Window.partitionBy("id").orderBy(F.round("cosine", 9).desc(), "template")
     best = cosine.where(F.col("cosine") >= least).withColumn("place", F.row_number().over(first)).where("place = 1")
     return texts.join(best, "id").select("statement", "licence", "cosine")
 

@@ -177,6 +177,17 @@ def test_licence_files_hold_full_texts_or_notices_in_long_texts(spark):
     assert got == {p: {"n": "MIT", "o": None}.get(p.split("/")[0], p.split("/")[0]) for p, _ in rows}
 
 
+def test_other_texts_do_not_change_a_notice_match(spark):
+    notices = {"Licensed under CC BY-NC 4.0.": "CC-BY-NC-4.0", "Licensed under CC BY-SA 4.0.": "CC-BY-SA-4.0", "Released under the MIT License.": "MIT",
+               "This work is licensed under the GNU General Public License, version 2.": "GPL-2.0-only"}
+    match = lambda texts: {r["statement"]: (r["licence"], round(r["cosine"], 9)) for r in licences.match_templates(
+        spark.createDataFrame([(t,) for t in texts], "statement string")).collect()}
+    alone = match(notices)
+    assert {t: licence for t, (licence, _) in alone.items()} == notices
+    words = prose(6, 9000)
+    assert match([*notices, *(f"{' '.join(words[i:i + 3])} licence" for i in range(0, 9000, 3))]) == alone
+
+
 def test_words_split_like_the_pattern():
     texts = ["A b\tC", "", None, " x\x0by ", "Ünï ÄB"]
     for _, data, offsets in buffers(pa.array(texts)):
