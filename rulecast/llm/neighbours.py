@@ -3,8 +3,9 @@
 A bounded sample is halved again and again into equal clusters, whose centres stand for
 posting lists of about LIST vectors. A graph of neighbouring centres, held in memory,
 finds the lists near a vector. Vectors at a boundary go to several lists; a query reads the
-lists whose centres are nearly as close as the closest, and compares itself with all
-their vectors exactly.
+lists with the closest centres, and compares itself with all their vectors exactly. How many
+it reads is measured in each run: a sample of queries is compared with all vectors, and as
+many lists are read as find RECALL of the sample's true neighbours.
 
 Inner products become distances by one more coordinate, which gives all vectors the same
 length. Equal vectors are one entry with its smallest ids, all that a top list can hold.
@@ -26,11 +27,11 @@ from rulecast.sources.tables import read_table
 
 #: Vectors of a posting list, on average; the centres' number and the sample they come from are bounded.
 LIST, MOST_LISTS, SAMPLE_VECTORS = 256, 8192, 65_536
-#: How much farther than the closest centre another may be: for a vector to be in its list, for a query to read it.
-NEAR_VECTOR, NEAR_QUERY = 1.05, 1.25
-#: The most lists that a vector is in and that a query reads.
-COPIES, READS = 4, 96
-#: Lists that a query reads however far their centres are, so that its top list fills.
+#: How much farther than the closest centre another may be for a vector to be in its list, and the most lists it is in.
+NEAR_VECTOR, COPIES = 1.05, 4
+#: Share of the true neighbours that the lists read must hold, and the queries it is measured on.
+RECALL, SAMPLE_QUERIES = 0.97, 256
+#: Lists that a query reads at least, so that its top list fills.
 LEAST_READS = 8
 #: Neighbours of a centre in the graph (as many again are drawn at random), and vectors or queries compared at once.
 DEGREE, BLOCK = 16, 2048
@@ -65,6 +66,11 @@ class Centres:
             found, distance, expanded = (np.take_along_axis(a, keep, 1) for a in (found, distance, expanded))
         return found, distance
 
+    def by_closeness(self, queries: np.ndarray) -> np.ndarray:
+        """All centres for each query vector, closest first."""
+        x = (queries / np.linalg.norm(queries, axis=1, keepdims=True)).astype(np.float32)
+        return np.argsort(-(x @ self.points[:, :-1].T), axis=1, kind="stable")
+
     def _distance(self, x: np.ndarray, centres: np.ndarray) -> np.ndarray:
         return np.sqrt(np.maximum(2 - 2 * np.einsum("nd,nkd->nk", x, self.points[centres]), 0))
 
@@ -108,6 +114,41 @@ def usable_vectors(vectors: DataFrame) -> DataFrame:
     return rows.where(F.size("vector") == (sizes[0] if sizes else 0))
 
 
+def closest(vectors: pd.DataFrame, queries: pd.DataFrame, k: int) -> list[tuple[int, int, int, float]]:
+    """(query's place, vector's place, id, score) of the ``k`` + 1 best ids for each query, exactly."""
+    scores = np.stack(queries["vector"]) @ np.stack(vectors["vector"]).T
+    ids, out = vectors["ids"].to_list(), []
+    for q, score in enumerate(scores):
+        edge = np.partition(score, -k - 1)[-k - 1] if len(score) > k else -np.inf
+        found = sorted((-score[i], v, i) for i in np.flatnonzero(score >= edge) for v in ids[i])[:k + 1]
+        out += [(q, i, v, -s) for s, v, i in found]
+    return out
+
+
+def lists_to_read(placed: DataFrame, sample: pd.DataFrame, centres: Centres, k: int) -> int:
+    """How many of the closest lists hold RECALL of the ``k`` true neighbours of the ``sample`` of queries.
+
+    ``placed`` has all vectors with their ``lists``; ``sample`` has ``query_id`` and ``vector``.
+    """
+    if sample.empty:
+        return LEAST_READS
+    place = np.argsort(centres.by_closeness(np.stack(sample["vector"])), axis=1)
+
+    def needed(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            if len(batch):
+                lists = batch["lists"].to_list()
+                yield pd.DataFrame([(q, v, s, place[q, lists[i]].min() + 1) for q, i, v, s in closest(batch, sample, k)],
+                                   columns=["query", "vec_id", "score", "reads"])
+
+    own = placed.sparkSession.createDataFrame([(n, int(i)) for n, i in enumerate(sample["query_id"])], "query long, query_id long")
+    order = Window.partitionBy("query").orderBy(F.desc("score"), "vec_id")
+    true = (placed.select("lists", "ids", "vector").mapInPandas(needed, "query long, vec_id long, score double, reads long")
+            .join(F.broadcast(own), "query").where("vec_id != query_id").withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k))
+    reads = np.sort([row["reads"] for row in true.select("reads").collect()])
+    return max(LEAST_READS, int(reads[int(np.ceil(RECALL * len(reads))) - 1])) if len(reads) else LEAST_READS
+
+
 def nearest_neighbours(vectors: DataFrame, every: int = 20, k: int = 20) -> DataFrame:
     """The ``k`` nearest found of every row of ``vectors`` (``vec_id``, ``embedding``) whose id is divisible by ``every``.
 
@@ -127,24 +168,31 @@ def nearest_neighbours(vectors: DataFrame, every: int = 20, k: int = 20) -> Data
     points = on_sphere(np.array(sample.to_pylist(), np.float64), longest)
     centres = balanced_centres(points, min(MOST_LISTS, max(1, count // LIST)))
 
-    def lists_of(is_query: bool):
-        near, most, least = (NEAR_QUERY, READS, LEAST_READS) if is_query else (NEAR_VECTOR, COPIES, 1)
-
-        def assigned(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                for lo in range(0, batch.num_rows, BLOCK):
-                    part = batch.slice(lo, BLOCK)
-                    x = np.array(part["vector"].to_pylist(), np.float64)
-                    x = np.c_[x / np.linalg.norm(x, axis=1, keepdims=True), np.zeros(len(x))] if is_query else on_sphere(x, longest)
-                    lists, distance = (a[:, :most] for a in centres.nearest(x.astype(np.float32), max(most, 4 * COPIES)))
-                    row, place = np.nonzero((distance <= distance[:, :1] * near) | (np.arange(distance.shape[1]) < least))
-                    yield pa.RecordBatch.from_arrays([pa.array(lists[row, place]), *(c.take(pa.array(row)) for c in part.columns)],
-                                                     ["list", *part.schema.names])
-        return assigned
-
-    asked = distinct.join(queries.select("key").distinct(), "key").select("key", "vector")
-    postings = stored(distinct.mapInArrow(lists_of(False), "list long, key string, ids array<long>, vector array<double>"))
-    probes = stored(asked.mapInArrow(lists_of(True), "list long, key string, vector array<double>"))
+    def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for lo in range(0, batch.num_rows, BLOCK):
+                part = batch.slice(lo, BLOCK)
+                x = on_sphere(np.array(part["vector"].to_pylist(), np.float64), longest)
+                lists, distance = (a[:, :COPIES] for a in centres.nearest(x, 4 * COPIES))
+                near = distance <= distance[:, :1] * NEAR_VECTOR
+                near[:, 0] = True
+                yield pa.RecordBatch.from_arrays([pa.array([row[n] for row, n in zip(lists, near)], pa.list_(pa.int64())), *part.columns],
+                                                 ["lists", *part.schema.names])
+
+    asked = distinct.join(queries.groupBy("key").agg(F.min("query_id").alias("query_id")), "key").select("key", "query_id", "vector")
+    placed = stored(distinct.mapInArrow(place, "lists array<long>, key string, ids array<long>, vector array<double>"))
+    reads = lists_to_read(placed, asked.orderBy("key").limit(SAMPLE_QUERIES).toPandas(), centres, k)
+
+    def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for lo in range(0, batch.num_rows, BLOCK):
+                part = batch.slice(lo, BLOCK)
+                lists = centres.by_closeness(np.array(part["vector"].to_pylist(), np.float64))[:, :reads]
+                row = pa.array(np.repeat(np.arange(len(lists)), lists.shape[1]))
+                yield pa.RecordBatch.from_arrays([pa.array(lists.ravel()), *(c.take(row) for c in part.columns)], ["list", *part.schema.names])
+
+    postings = placed.select(F.explode("lists").alias("list"), "key", "ids", "vector")
+    probes = stored(asked.select("key", "vector").mapInArrow(choose, "list long, key string, vector array<double>"))
     # Long lists and lists with many queries are cut into blocks that meet pairwise.
     blocks = lambda df, name: df.groupBy("list").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias(name))
     cut = stored(blocks(postings, "p").join(blocks(probes, "q"), "list"))
@@ -154,15 +202,8 @@ def nearest_neighbours(vectors: DataFrame, every: int = 20, k: int = 20) -> Data
     probes = probes.join(cut, "list").withColumn("of_q", own("q")).withColumn("of_p", parts("p")).drop("p", "q")
 
     def best(lists: pd.DataFrame, queries: pd.DataFrame) -> pd.DataFrame:
-        out = []
-        if len(lists) and len(queries):
-            scores = np.stack(queries["vector"]) @ np.stack(lists["vector"]).T
-            ids = lists["ids"].to_list()
-            for key, score in zip(queries["key"], scores):
-                edge = np.partition(score, -k - 1)[-k - 1] if len(score) > k else -np.inf
-                found = sorted((-score[i], v) for i in np.flatnonzero(score >= edge) for v in ids[i])[:k + 1]
-                out += [(key, v, -s) for s, v in found]
-        return pd.DataFrame(out, columns=["key", "vec_id", "score"])
+        found = closest(lists, queries, k) if len(lists) and len(queries) else []
+        return pd.DataFrame([(queries["key"].iat[q], v, s) for q, _, v, s in found], columns=["key", "vec_id", "score"])
 
     found = (postings.groupBy("list", "of_p", "of_q").cogroup(probes.groupBy("list", "of_p", "of_q"))
              .applyInPandas(best, "key string, vec_id long, score double"))

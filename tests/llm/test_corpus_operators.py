@@ -2,6 +2,7 @@
 
 import numpy as np
 
+from rulecast.llm import neighbours
 from rulecast.llm.mixing import Mix
 from rulecast.llm.neighbours import nearest_neighbours
 from rulecast.llm.packing import pack_sequences
@@ -69,3 +70,13 @@ def test_neighbours_against_all_pairs(spark):
     assert hits / len(got) >= 0.9
     assert all(abs(r["score"] - exact[r["query_id"]] @ exact[r["vec_id"]]) < 1e-9 for r in got)
     assert nearest_neighbours(spark.createDataFrame(odd, "vec_id long, embedding array<float>")).count() <= 1
+
+
+def test_neighbours_are_found_among_many_lists(spark, monkeypatch):
+    monkeypatch.setattr(neighbours, "LIST", 8)  # as many lists as a large table has
+    x = np.random.default_rng(4).normal(size=(4000, 64))
+    x /= np.linalg.norm(x, axis=1, keepdims=True)
+    got = nearest_neighbours(spark.createDataFrame([(i, row.tolist()) for i, row in enumerate(x)], "vec_id long, embedding array<double>"), every=40).collect()
+    found = {(r["query_id"], r["vec_id"]) for r in got}
+    true = {(q, int(i)) for q in range(0, 4000, 40) for i in np.argsort(-(x @ x[q]))[1:21]}
+    assert len(found & true) >= 0.9 * len(true)
