@@ -17,7 +17,7 @@ from rulecast.llm.near_duplicates import near_duplicates
 from rulecast.llm.packing import pack_sequences, with_checksums
 from rulecast.llm.secrets import redact_secrets
 from rulecast.llm.toxicity import score_toxicity, train_toxicity
-from rulecast.sources.intermediate import new_folder
+from rulecast.sources.intermediate import new_folder, stored
 from rulecast.sources.tables import read_table
 
 
@@ -28,9 +28,12 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of each group of near duplicates, the document with the smallest id."""
-    extra = near_duplicates(docs).where("doc_id != component_id").select("doc_id").distinct()
-    return docs.join(extra, "doc_id", "left_anti").select(*docs.columns)
+    """Of each group of near duplicates, the row with the smallest id; rows may repeat or share an id."""
+    rows = stored(docs.withColumn("_row", F.monotonically_increasing_id()))
+    groups = near_duplicates(rows.select(F.col("_row").alias("doc_id"), "text")).select(F.col("doc_id").alias("_row"), "component_id")
+    first = F.min_by("_row", F.struct(F.col("doc_id").isNull(), "doc_id", "_row")).alias("_row")
+    kept = rows.select("_row", "doc_id").join(groups, "_row").groupBy("component_id").agg(first).select("_row")
+    return rows.join(kept, "_row", "left_semi").select(*docs.columns)
 
 
 def hide_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

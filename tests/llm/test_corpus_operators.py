@@ -2,6 +2,7 @@
 
 import numpy as np
 
+from corpus_pipeline import drop_near_duplicates
 from rulecast.llm import neighbours
 from rulecast.llm.mixing import Mix
 from rulecast.llm.neighbours import nearest_neighbours
@@ -80,3 +81,11 @@ def test_neighbours_are_found_among_many_lists(spark, monkeypatch):
     found = {(r["query_id"], r["vec_id"]) for r in got}
     true = {(q, int(i)) for q in range(0, 4000, 40) for i in np.argsort(-(x @ x[q]))[1:21]}
     assert len(found & true) >= 0.9 * len(true)
+
+
+def test_one_row_of_each_group_of_near_duplicates_stays(spark):
+    text = lambda word: " ".join(f"{word}{n}" for n in range(40))
+    rows = [(1, text("a"), "x"), (2, text("a"), "x"), (2, text("b"), "x"), (3, text("c"), "x"), (3, text("c"), "x"), (None, text("a"), "x"),
+            (None, text("d"), "x"), (4, None, "x")]
+    got = drop_near_duplicates(spark, spark.createDataFrame(rows, DOCS), "").collect()
+    assert sorted(map(str, map(tuple, got))) == sorted(map(str, [rows[i] for i in (0, 2, 3, 6, 7)]))
