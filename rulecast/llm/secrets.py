@@ -116,7 +116,7 @@ def redact_secrets(docs: DataFrame, model: PipelineModel | None = None, path: st
     may_have = F.coalesce(F.col("text").rlike(CANDIDATE), F.lit(False))
     ids = secrets.select(F.col("doc_id").alias("_id"), F.sort_array("_secrets", asc=False).alias("_secrets"))
     cleaned = F.aggregate("_secrets", F.col("text"), lambda text, secret: F.replace(text, secret, F.lit(REDACTED)))
-    dirty = (docs.where(may_have).join(ids, F.col("doc_id") == F.col("_id"), "left")
+    dirty = (docs.where(may_have).join(ids, F.col("doc_id").eqNullSafe(F.col("_id")), "left")
              .withColumn("text", F.coalesce(cleaned, "text")).drop("_id", "_secrets"))
     return docs.where(~may_have).unionByName(dirty)
 

@@ -157,6 +157,13 @@ def test_secrets_are_found_and_redacted(spark):
     assert all((secrets.REDACTED in cleaned[i]) == (i % 2 == 1) for i, *_ in rows)
 
 
+def test_secrets_of_rows_without_id_are_redacted(spark):
+    # The tokens are made up for the test.
+    rows = [(None, "token = a1b2c3d4e5f6a7b8c9d0", "x"), (None, "no secret", "x"), (1, "token = f6a7b8c9d0a1b2c3d4e5", "x")]
+    got = secrets.redact_secrets(spark.createDataFrame(rows, DOCS)).collect()
+    assert sorted(r["text"] for r in got) == ["no secret", *[f"token = {secrets.REDACTED}"] * 2]
+
+
 def test_licences_are_inherited_from_the_nearest_directory(spark):
     mit, apache = licences.TEMPLATES["MIT"], licences.TEMPLATES["Apache-2.0"]
     rows = [("r/LICENSE", mit), ("r/a/LICENSE", apache), ("r/a/b/x.py", "code"), ("r/c/y.py", "code"), ("s/z.py", "code"),
