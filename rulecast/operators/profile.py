@@ -50,6 +50,7 @@ def merge_records(
     sources: Mapping[str, Source],
     keep_orphans: bool = False,
     match_source: bool = True,
+    origins: Mapping[str, str] | None = None,
 ) -> DataFrame:
     """One row per linked entity with every source column chosen independently.
 
@@ -61,6 +62,9 @@ def merge_records(
     ``keep_orphans`` adds the records that no link points to as one more row with a
     NULL entity id. ``match_source=False`` matches on raw id alone, as id-only
     matching systems do (records of colliding ids then reach the wrong entities).
+
+    ``origins``: each source's time column. Every source column then has a companion, named by ``origin``, that tells which
+    record its value came from: (order, raw_id, seen_at), null where the value is.
     """
     cols = payload_columns(records, sources)
     if not cols:
@@ -86,4 +90,23 @@ def merge_records(
                 continue
             name = f"{table}_{c}"
             aggs.append(F.min_by(F.col(name), F.when(F.col(name).isNotNull(), key)).alias(name))
-    return rows.groupBy("entity_id").agg(*aggs).select("entity_id", *cols)
+            if origins is not None:
+                record = F.struct(key.alias("order"), F.col(_LINK_ID).alias("raw_id"), F.col(f"{table}_{origins[table]}").alias("seen_at"))
+                aggs.append(F.min(F.when(F.col(name).isNotNull(), record)).alias(origin(name)))
+    kept = cols if origins is None else [*cols, *map(origin, cols)]
+    return rows.groupBy("entity_id").agg(*aggs).select("entity_id", *kept)
+
+
+def origin(column: str) -> str:
+    """Name of the column that tells where a profile column's value came from."""
+    return f"_from_{column}"
+
+
+def merge_members(members: DataFrame, merged: DataFrame) -> DataFrame:
+    """One merged row per group of entities, from their own merged rows (with origins).
+
+    ``members``: (group, entity_id). A group's value comes from the record that merging all its entities' links at once
+    would choose, but an entity's links are merged once, however many groups it is in.
+    """
+    cols = [c for c in merged.columns if origin(c) in merged.columns]
+    return members.join(merged, "entity_id").groupBy("group").agg(*[F.min_by(c, origin(c)).alias(c) for c in cols])

@@ -64,3 +64,16 @@ def history(compacted: DataFrame) -> DataFrame:
     wn = Window.partitionBy(*KEY).orderBy("valid_from")
     return intervals.select(
         *KEY, "value", "valid_from", F.lead("valid_from").over(wn).alias("valid_to"), "n_snapshots")
+
+
+def failing_runs(checked: DataFrame, entity: str = "entity_id") -> DataFrame:
+    """Unbroken runs of failures per entity, over the snapshots in which it was checked.
+
+    ``checked``: (entity, dt, fails), one row per check. ``closed_dt`` is the next check, which passed; null while the run is open.
+    """
+    in_order = Window.partitionBy(entity).orderBy("dt")
+    starts = F.col("fails") & ~F.coalesce(F.lag("fails").over(in_order), F.lit(False))
+    runs = checked.select(entity, "dt", "fails", F.sum(starts.cast("int")).over(in_order).alias("_run"), F.lead("dt").over(in_order).alias("_next"))
+    return (runs.where("fails").groupBy(entity, "_run")
+            .agg(F.min("dt").alias("opened_dt"), F.max("dt").alias("last_failed_dt"), F.max_by("_next", "dt").alias("closed_dt"), F.count("*").alias("n_failed"))
+            .drop("_run"))

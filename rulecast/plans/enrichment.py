@@ -12,6 +12,7 @@ the rule table (configuration) reaches the driver.
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,11 +20,11 @@ from pyspark.sql import functions as F
 from ..model import Rule, RuleSetError, Source
 from ..operators import links as L
 from ..operators.inventory import all_snapshots, snapshot
-from ..operators.profile import merge_records, prefixed
+from ..operators.profile import merge_members, merge_records, prefixed
 from ..operators.records import current_records
 from ..operators.reshape import as_text, unpivot_context
 from ..operators.rules import apply_rules, load_rule_sets, required_sources, validate_rules
-from ..sources.devices import INVENTORY, INVENTORY_COLUMNS, RECORDS, RULES, SOURCES
+from ..sources.devices import INVENTORY, INVENTORY_COLUMNS, RECORDS, RULES, SEEN_AT, SOURCES
 from ..sources.tables import Catalog
 
 DEVICE = "device"
@@ -47,12 +48,18 @@ def profile_from(
     inventory_table: str = INVENTORY,
     keep_orphans: bool = False,
     match_source: bool = True,
+    origins: Mapping[str, str] | None = None,
 ) -> DataFrame:
     """Profile of any entity type from DataFrames: ``inventory`` has one row per
     entity keyed ``entity_id``; ``links`` is (entity_id, source, raw_id);
     ``records`` maps each source table to its current records. Inventory columns
     are prefixed with ``inventory_table``, source columns with their table."""
-    merged = merge_records(links, records, sources, keep_orphans=keep_orphans, match_source=match_source)
+    merged = merge_records(links, records, sources, keep_orphans=keep_orphans, match_source=match_source, origins=origins)
+    return with_inventory(inventory, merged, inventory_table, keep_orphans)
+
+
+def with_inventory(inventory: DataFrame, merged: DataFrame, inventory_table: str = INVENTORY, keep_orphans: bool = False) -> DataFrame:
+    """The inventory's entities that ``merged`` has a row for, with their prefixed columns before the merged ones."""
     inv = inventory.select("entity_id", *prefixed(inventory, inventory_table, exclude=["entity_id"]))
     profile = inv.join(merged, "entity_id", "inner")
     if keep_orphans:
@@ -67,28 +74,51 @@ def build_profile(
     keep_orphans: bool = False,
     match_source: bool = True,
     every_snapshot: bool = False,
+    origins: bool = False,
 ) -> DataFrame:
     """One row per linked device of snapshot ``dt``: prefixed inventory columns plus
     one value per source column, chosen from the device's linked records.
 
     ``every_snapshot``: one row per linked device and snapshot instead. The merged
     records do not depend on the snapshot, so they are computed once and joined
-    to all snapshot rows.
+    to all snapshot rows. ``origins``: also which record each value came from (see merge_records).
     """
     inv = all_snapshots(catalog(INVENTORY)) if every_snapshot else snapshot(catalog(INVENTORY), dt)
     return profile_from(inv, device_links(catalog), source_records(catalog, tables), SOURCES,
-                        keep_orphans=keep_orphans, match_source=match_source)
+                        keep_orphans=keep_orphans, match_source=match_source, origins=SEEN_AT if origins else None)
+
+
+def build_record_profile(catalog: Catalog, inventory: str, tables: Sequence[str]) -> DataFrame:
+    """Profile of the current records of source ``inventory`` as entities of their own.
+
+    A record is linked to whatever the devices are linked to that it belongs to. Devices are merged first,
+    so one with very many links and several records never multiplies them.
+    """
+    records = current_records(catalog(inventory), SOURCES[inventory]).withColumnRenamed(SOURCES[inventory].id_column, "entity_id")
+    if not tables:
+        return records.select("entity_id", *prefixed(records, inventory, exclude=["entity_id"]))
+    links = device_links(catalog)
+    devices = merge_records(links.where(F.col("source").isin(list(tables))), source_records(catalog, tables), SOURCES, origins=SEEN_AT)
+    members = links.where(F.col("source") == inventory).select(F.col("raw_id").alias("group"), "entity_id")
+    return with_inventory(records, merge_members(members, devices).withColumnRenamed("group", "entity_id"), inventory)
 
 
 def rule_sets(catalog: Catalog) -> dict[str, list[Rule]]:
     return load_rule_sets(catalog(RULES))
 
 
+def declared_inventory(entity_type: str, rules: Sequence[Rule]) -> str:
+    """The type's inventory: the first table its rules declare, the device inventory or a raw source."""
+    first = (required_sources(rules) or [INVENTORY])[0]
+    if first != INVENTORY and first not in SOURCES:
+        raise RuleSetError(f"entity type {entity_type!r}: unknown inventory {first!r}")
+    return first
+
+
 def declared_sources(entity_type: str, rules: Sequence[Rule]) -> list[str]:
-    """Raw sources the type's rules declare; the first declared table must be the inventory."""
+    """Raw sources the type's rules declare besides its inventory."""
     declared = required_sources(rules)
-    if declared and declared[0] != INVENTORY:
-        raise RuleSetError(f"entity type {entity_type!r}: first declared table must be {INVENTORY}")
+    declared_inventory(entity_type, rules)
     unknown = [t for t in declared[1:] if t not in SOURCES]
     if unknown:
         culprit = next(r.name for r in rules if set(r.sources) & set(unknown))
@@ -104,8 +134,12 @@ def wide_context(
     if rules is None:
         rules = rule_sets(catalog).get(entity_type, [])
     rules = list(rules)
-    profile = build_profile(catalog, dt, declared_sources(entity_type, rules), every_snapshot=every_snapshot)
-    validate_rules(profile, rules, reserved=INVENTORY_COLUMNS)
+    inventory, tables = declared_inventory(entity_type, rules), declared_sources(entity_type, rules)
+    if inventory == INVENTORY:
+        profile, reserved = build_profile(catalog, dt, tables, every_snapshot=every_snapshot), INVENTORY_COLUMNS
+    else:
+        profile, reserved = build_record_profile(catalog, inventory, tables), ("entity_id", *catalog(inventory).columns)
+    validate_rules(profile, rules, reserved=reserved)
     return apply_rules(profile, rules), rules
 
 
@@ -130,9 +164,17 @@ def all_types_context(catalog: Catalog, dt: str | None = None) -> DataFrame:
     the rows of all types are produced by a single unpivot. Each type's rules
     are validated against a profile holding only the inventory and its own
     declared sources, and its results are renamed apart before the next type's
-    rules run, so no rule sees another type's columns or results.
+    rules run, so no rule sees another type's columns or results. Types with an inventory of
+    their own have a plan of their own.
     """
-    sets = sorted(rule_sets(catalog).items())
+    every = sorted(rule_sets(catalog).items())
+    sets = [(t, rules) for t, rules in every if declared_inventory(t, rules) == INVENTORY]
+    others = [key_value_context(catalog, t).select(F.lit(t).alias("entity_type"), "entity_id", "column_name", "value")
+              for t, rules in every if declared_inventory(t, rules) != INVENTORY]
+    return reduce(DataFrame.unionByName, [_device_types_context(catalog, sets, dt), *others])
+
+
+def _device_types_context(catalog: Catalog, sets: Sequence[tuple[str, list[Rule]]], dt: str | None) -> DataFrame:
     if not sets:
         return catalog.spark.createDataFrame(
             [], "entity_type string, entity_id string, column_name string, value string")

@@ -142,12 +142,11 @@ def package_device_counts(spark: SparkSession, base: str) -> DataFrame:
         F.count_distinct("raw_id").alias("n_reports"), F.count_distinct("entry").alias("n_entries"))
 
 
-def _record_times(spark: SparkSession, base: str) -> DataFrame:
+def _record_times(catalog: Catalog) -> DataFrame:
     """(source, raw_id, seen_at): when each existing record was last refreshed."""
     parts = []
     for t, src in SOURCES.items():
-        df = read_table(spark, base, t)
-        parts.append(df.groupBy(F.col(src.id_column).alias("raw_id")).agg(
+        parts.append(catalog(t).groupBy(F.col(src.id_column).alias("raw_id")).agg(
             F.max(SEEN_AT[t]).alias("seen_at")).select(F.lit(t).alias("source"), "raw_id", "seen_at"))
     out = parts[0]
     for p in parts[1:]:
@@ -163,7 +162,7 @@ def stale_records(spark: SparkSession, base: str, dt: str | None = None, max_age
     links = L.distinct_links(read_table(spark, base, RECORDS), SOURCES)
     age = whole_units_between(wall_clock(F.col("seen_at")), snapshot_midnight(the_dt), 86400)
     aged = (
-        links.join(_record_times(spark, base), ["source", "raw_id"])
+        links.join(_record_times(Catalog(spark, base)), ["source", "raw_id"])
         .withColumn("age_days", age)
         .where(F.col("age_days") > F.lit(max_age_days))
     )
@@ -191,19 +190,21 @@ def conflicting_source_values(spark: SparkSession, base: str, dt: str | None = N
     return per.where(F.col("n_values") >= 2).join(devices, "entity_id", "left_semi")
 
 
+def changed_entities(catalog: Catalog, since: Column) -> DataFrame:
+    """Devices with a link made, or a linked record refreshed, at or after the wall-clock time ``since``."""
+    relinked = L.valid_rows(catalog(RECORDS), SOURCES).where(wall_clock(F.col("linked_at")) >= since).select("entity_id")
+    refreshed = (L.distinct_links(catalog(RECORDS), SOURCES).join(_record_times(catalog), ["source", "raw_id"])
+                 .where(wall_clock(F.col("seen_at")) >= since).select("entity_id"))
+    return relinked.unionByName(refreshed).distinct()
+
+
 def changed_entity_profiles(spark: SparkSession, base: str, dt: str | None = None, since: str | None = None) -> DataFrame:
     """Profile rows of devices whose links or linked records changed at or after
     ``since`` (default midnight of the snapshot date), for merging into a stored profile."""
     catalog = Catalog(spark, base)
     the_dt = F.lit(dt) if dt is not None else latest_dt(catalog(INVENTORY))
     since_ts = F.lit(since).cast("timestamp_ntz") if since is not None else snapshot_midnight(the_dt)
-    rows = L.valid_rows(catalog(RECORDS), SOURCES)
-    relinked = rows.where(wall_clock(F.col("linked_at")) >= since_ts).select("entity_id")
-    links = L.distinct_links(catalog(RECORDS), SOURCES)
-    refreshed = links.join(_record_times(spark, base), ["source", "raw_id"]).where(
-        wall_clock(F.col("seen_at")) >= since_ts).select("entity_id")
-    changed = relinked.unionByName(refreshed).distinct()
-    return build_profile(catalog, dt).join(changed, "entity_id", "left_semi")
+    return build_profile(catalog, dt).join(changed_entities(catalog, since_ts), "entity_id", "left_semi")
 
 
 def approx_link_fanout_quantiles(spark: SparkSession, base: str, accuracy: int = 10000) -> DataFrame:
@@ -246,8 +247,8 @@ def sample_entities(df: DataFrame, fraction: float, seed: int) -> DataFrame:
 
 def rule_preview_sample(spark: SparkSession, base: str, dt: str | None = None,
                         fraction: float = 0.05, seed: int = 7) -> DataFrame:
-    """Device rule results on a random sample of profiled devices: per value, the
-    sampled devices and their share. Sampling happens on the links and the
+    """Device rule results on a random sample of profiled devices: the sample's size and,
+    per value, the share of sampled devices with it. Sampling happens on the links and the
     inventory, before any record is merged, so a preview costs about ``fraction``
     of a full run."""
     catalog = Catalog(spark, base)
@@ -260,11 +261,10 @@ def rule_preview_sample(spark: SparkSession, base: str, dt: str | None = None,
     profile = build_profile(sampled, dt, declared_sources(DEVICE, rules))
     validate_rules(profile, rules, reserved=INVENTORY_COLUMNS)
     kv = unpivot_context(apply_rules(profile, rules), [r.name for r in rules])
-    counts = kv.groupBy("column_name", "value").agg(F.count(F.lit(1)).alias("n_sampled"))
+    counts = kv.groupBy("column_name", "value").agg(F.count(F.lit(1)).alias("n"))
     # every sampled device has one row per rule, so a rule's counts sum to the sample size
-    per_rule = Window.partitionBy("column_name")
-    return counts.select("column_name", "value", "n_sampled",
-                         (F.col("n_sampled") / F.sum("n_sampled").over(per_rule)).alias("share"))
+    size = F.sum("n").over(Window.partitionBy("column_name"))
+    return counts.select("column_name", "value", size.alias("n_sampled"), (F.col("n") / size).alias("share"))
 
 
 def context_backfill(spark: SparkSession, base: str) -> DataFrame:
@@ -285,7 +285,7 @@ def source_freshness(spark: SparkSession, base: str, dt: str | None = None, accu
     the_dt = F.lit(dt) if dt is not None else latest_dt(inv)
     linked = L.distinct_links(read_table(spark, base, RECORDS), SOURCES).select(
         "source", "raw_id", F.lit(True).alias("_linked")).distinct()
-    ages = _record_times(spark, base).join(linked, ["source", "raw_id"], "left").withColumn(
+    ages = _record_times(Catalog(spark, base)).join(linked, ["source", "raw_id"], "left").withColumn(
         "age_days", whole_units_between(wall_clock(F.col("seen_at")), snapshot_midnight(the_dt), 86400))
     q = F.percentile_approx("age_days", [0.5, 0.9], accuracy)
     return ages.groupBy("source").agg(

@@ -10,16 +10,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.time import wall_clock
-from ..operators.inventory import all_snapshots
+from ..operators.inventory import all_snapshots, snapshot
 from ..operators.profile import merge_records, prefixed
 from ..operators.rules import apply_rules, validate_rules
 from ..session import checkpoint_dir
 from ..sources import sinks
 from ..sources.devices import INVENTORY, INVENTORY_COLUMNS, RECORDS, SEEN_AT, SOURCES
+from ..sources.intermediate import stored
 from ..sources.tables import Catalog
-from .enrichment import (DEVICE, build_profile, consumer_rows, declared_sources,
-                         device_links, key_value_context, rule_sets, source_records)
-from .profile_audits import changed_entity_profiles
+from .enrichment import (DEVICE, consumer_rows, declared_sources, device_links, key_value_context, rule_sets,
+                         source_records, with_inventory)
+from .profile_audits import changed_entities
 
 #: How long after its time a link or record may still be loaded.
 LATENESS = _dt.timedelta(days=31)
@@ -83,22 +84,35 @@ def newest_event(catalog: Catalog) -> _dt.datetime | None:
     return reduce(DataFrame.unionByName, times).agg(F.max("t")).first()[0]
 
 
-def refresh_stored_profile(spark: SparkSession, base: str, table_root: str, dt: str | None = None) -> str:
-    """Merge the profile rows of devices changed since the last run into the stored
+def refresh_stored_profile(spark: SparkSession, base: str, table_root: str) -> str:
+    """Merge the records of devices changed since the last run into the stored
     profile by entity_id, as a new committed version.
 
+    What is stored are the merged records of every linked device, without its inventory row: stored_profile adds that on
+    reading, so devices that a new snapshot adds, changes or removes need no refresh.
+
     Each version keeps, as ``_since``, the newest event that its run read, less the time that rows
     may load late; the next run takes all changes from there on. Devices merged twice
     stay the same. The first run stores the whole profile.
     """
-    newest = newest_event(Catalog(spark, base))
+    catalog = Catalog(spark, base)
+    newest = newest_event(catalog)
     previous = sinks.latest_version(spark, table_root)
     since = spark.read.parquet(previous).select(F.max("_since")).first()[0] if previous else None
+    links, records = device_links(catalog), source_records(catalog, tuple(SOURCES))
     if since is None:
-        merged = build_profile(Catalog(spark, base), dt)
+        merged = merge_records(links, records, SOURCES)
     else:
-        changed = changed_entity_profiles(spark, base, dt, since=since.isoformat(sep=" "))
-        merged = (spark.read.parquet(previous).drop("_since").join(changed.select("entity_id"), "entity_id", "left_anti")
-                  .unionByName(changed))
+        changed = stored(changed_entities(catalog, F.lit(since)))
+        merged = (spark.read.parquet(previous).drop("_since").join(changed, "entity_id", "left_anti")
+                  .unionByName(merge_records(links.join(changed, "entity_id", "left_semi"), records, SOURCES)))
     next_since = newest - LATENESS if newest else None
     return sinks.write_version(merged.withColumn("_since", F.lit(next_since).cast("timestamp_ntz")), table_root)
+
+
+def stored_profile(spark: SparkSession, base: str, table_root: str, dt: str | None = None) -> DataFrame:
+    """The device profile of snapshot ``dt`` (default the newest), from the stored profile's newest version."""
+    version = sinks.latest_version(spark, table_root)
+    if version is None:
+        raise ValueError(f"no stored profile at {table_root}")
+    return with_inventory(snapshot(Catalog(spark, base)(INVENTORY), dt), spark.read.parquet(version).drop("_since"))

@@ -226,3 +226,16 @@ def rule_impact(spark: SparkSession, base: str, dt: str | None = None) -> DataFr
     change = F.when(F.col("_cur").isNull(), F.lit("insert")).otherwise(F.lit("update"))
     return moved.groupBy("entity_type", "column_name", "old_value", "new_value", change.alias("change")).agg(
         F.count(F.lit(1)).alias("n_entities"))
+
+
+def control_check_findings(spark: SparkSession, base: str) -> DataFrame:
+    """When each device began to fail the check that a device of high criticality is managed, and when it passed again.
+
+    A device is checked in every snapshot that published both attributes for it; other snapshots neither open nor close a finding.
+    """
+    value = lambda name: F.max(F.when(F.col("column_name") == name, F.struct("value")))  # null only where nothing was published
+    names = ["criticality", "agent_status"]
+    rows = _store(spark, base).where((F.col("entity_type") == DEVICE) & F.col("column_name").isin(names))
+    both = S.compact(rows).groupBy("entity_id", "dt").agg(*[value(n).alias(n) for n in names]).dropna(subset=names)
+    fails = F.col("criticality.value").eqNullSafe("High") & ~F.col("agent_status.value").eqNullSafe("Managed")
+    return S.failing_runs(both.select("entity_id", "dt", fails.alias("fails")))

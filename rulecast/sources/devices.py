@@ -6,6 +6,7 @@ from ..model import Source
 
 INVENTORY = "device_inventory"
 RECORDS = "device_record"
+CHANGES = "link_change"
 RULES = "context_rules"
 STORE = "attribute_store"
 

@@ -31,6 +31,11 @@ DEVICE_RECORD = T.StructType(
     + [T.StructField("linked_at", T.TimestampType())]
 )
 
+LINK_CHANGE = T.StructType(
+    _strings("entity_id", "raw_id", "raw_table_name")
+    + [T.StructField("linked", T.BooleanType()), T.StructField("dt", T.StringType()), T.StructField("changed_at", T.TimestampType())]
+)
+
 CMDB_ASSET = T.StructType(
     _strings("raw_id", "fqdn", "dns_domain", "serial_number", "os", "sys_class_name", "name")
     + [T.StructField("sys_updated_on", T.TimestampType())]
@@ -68,6 +73,7 @@ ATTRIBUTE_STORE = T.StructType(
 SCHEMAS: dict[str, T.StructType] = {
     "device_inventory": DEVICE_INVENTORY,
     "device_record": DEVICE_RECORD,
+    "link_change": LINK_CHANGE,
     "cmdb_asset": CMDB_ASSET,
     "scan_host": SCAN_HOST,
     "agent_report": AGENT_REPORT,

@@ -18,22 +18,18 @@ def table_path(base: str, name: str) -> str:
     return f"{base.rstrip('/')}/{name}.parquet"
 
 
-def stored_schema(spark: SparkSession, path: str, schema: T.StructType) -> T.StructType:
-    """``schema`` with the timestamps that the files at ``path`` hold without a time zone marked so.
+def zoneless(schema: T.StructType) -> T.StructType:
+    """``schema`` with its times as wall-clock times, which the session's time zone doesn't move.
 
-    Read as zoned, their wall-clock times would move with the session's time zone.
+    Files are read with it, whether they hold their times with a time zone or without.
     """
-    if not any(isinstance(f.dataType, T.TimestampType) for f in schema):
-        return schema
-    held = {f.name: f.dataType for f in spark.read.parquet(path).schema}
-    return T.StructType([T.StructField(f.name, held[f.name]) if isinstance(held.get(f.name), T.TimestampNTZType) else f
+    return T.StructType([T.StructField(f.name, T.TimestampNTZType()) if isinstance(f.dataType, T.TimestampType) else f
                          for f in schema])
 
 
 def as_declared(df: DataFrame, schema: T.StructType) -> DataFrame:
-    """Zoneless timestamps as the same wall-clock time of the session's zone, the declared type."""
-    return df.select(*[F.col(f.name).cast("timestamp").alias(f.name)
-                       if isinstance(df.schema[f.name].dataType, T.TimestampNTZType) else f.name for f in schema])
+    """Wall-clock times as the same times of the session's zone, the declared type."""
+    return df.select(*[F.col(f.name).cast(f.dataType) if isinstance(f.dataType, T.TimestampType) else f.name for f in schema])
 
 
 def read_table(spark: SparkSession, base: str, name: str) -> DataFrame:
@@ -41,7 +37,7 @@ def read_table(spark: SparkSession, base: str, name: str) -> DataFrame:
     path, schema = table_path(base, name), SCHEMAS.get(name)
     if schema is None:
         return spark.read.parquet(path)
-    return as_declared(spark.read.schema(stored_schema(spark, path, schema)).parquet(path), schema)
+    return as_declared(spark.read.schema(zoneless(schema)).parquet(path), schema)
 
 
 class Catalog:

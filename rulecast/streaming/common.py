@@ -24,7 +24,7 @@ from pyspark.sql import types as T
 
 from ..session import checkpoint_dir
 from ..sources import sinks
-from ..sources.tables import as_declared, stored_schema, table_path
+from ..sources.tables import as_declared, zoneless
 
 
 def stream_path(base: str, name: str) -> str:
@@ -35,7 +35,7 @@ def stream_path(base: str, name: str) -> str:
 
 def read_stream(spark: SparkSession, base: str, name: str, schema: T.StructType,
                 max_files_per_trigger: int | None = None) -> DataFrame:
-    reader = spark.readStream.schema(stored_schema(spark, table_path(base, name), schema))
+    reader = spark.readStream.schema(zoneless(schema))
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     return as_declared(reader.parquet(stream_path(base, name)), schema)

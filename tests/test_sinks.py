@@ -76,8 +76,7 @@ def test_profile_refresh_versions(spark, sf001, scratch):
     first = publish.refresh_stored_profile(spark, sf001, scratch)
     second = publish.refresh_stored_profile(spark, sf001, scratch)
     assert sinks.latest_version(spark, scratch) == second != first
-    want = spark_rows(enrichment.entity_profile(spark, sf001))
-    assert spark_rows(spark.read.parquet(second).drop("_since")) == want
+    assert spark_rows(publish.stored_profile(spark, sf001, scratch)) == spark_rows(enrichment.entity_profile(spark, sf001))
 
 
 def test_current_context_replaced_in_one_commit(spark, sf001, scratch):
@@ -124,5 +123,21 @@ def test_profile_refresh_takes_links_that_load_late(spark, sf001, scratch):
     publish.refresh_stored_profile(spark, str(base), root)
     recent = links.join(late, "entity_id").select(*links.columns).where(F.col("linked_at") > newest - datetime.timedelta(days=20))
     recent.write.mode("append").parquet(f"{base}/device_record.parquet")
-    refreshed = publish.refresh_stored_profile(spark, str(base), root)
-    assert spark_rows(spark.read.parquet(refreshed).drop("_since")) == spark_rows(enrichment.entity_profile(spark, str(base)))
+    publish.refresh_stored_profile(spark, str(base), root)
+    assert spark_rows(publish.stored_profile(spark, str(base), root)) == spark_rows(enrichment.entity_profile(spark, str(base)))
+
+
+def test_stored_profile_follows_a_new_snapshot(spark, sf001, scratch):
+    base, root = Path(scratch) / "tables", f"{scratch}/profile"
+    base.mkdir()
+    for table in ("device_record", "cmdb_asset", "scan_host", "agent_report", "context_rules"):
+        shutil.copyfile(f"{sf001}/{table}.parquet", base / f"{table}.parquet")
+    inventory = spark.read.parquet(f"{sf001}/device_inventory.parquet")
+    newest = inventory.agg(F.max("dt")).first()[0]
+    inventory.where(F.col("dt") < newest).write.parquet(f"{base}/device_inventory.parquet")
+    publish.refresh_stored_profile(spark, str(base), root)
+    inventory.where(F.col("dt") == newest).write.mode("append").parquet(f"{base}/device_inventory.parquet")
+    want = spark_rows(enrichment.entity_profile(spark, str(base)))
+    assert spark_rows(publish.stored_profile(spark, str(base), root)) == want
+    publish.refresh_stored_profile(spark, str(base), root)
+    assert spark_rows(publish.stored_profile(spark, str(base), root)) == want

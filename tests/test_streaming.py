@@ -69,7 +69,7 @@ def test_hourly_arrivals_across_batches(spark, sf001, split_base, scratch):
     out = f"{scratch}/arrivals"
     arrivals.count_arrivals(spark, str(split_base), out, max_files_per_trigger=1)
     single = arrivals.link_arrivals_hourly(spark, sf001)
-    assert spark_rows(arrivals.window_counts(spark, out)) == spark_rows(single)
+    assert spark_rows(arrivals.window_counts(spark, out).drop("closed")) == spark_rows(single)
 
 
 def test_context_refresh_equals_batch_context(spark, sf001, split_base, scratch):
@@ -111,15 +111,6 @@ def test_store_compaction(spark, sf001, split_base, scratch):
     assert spark_rows(store_latest.current_values(spark, out)) == spark_rows(store_jobs.latest_context(spark, sf001))
 
 
-def test_append_mode_emits_only_final_counts(spark, sf001, split_base, scratch):
-    split_table(sf001, "device_record", split_base, 3)
-    out, ck = f"{scratch}/final", f"{scratch}/final_ck"
-    arrivals.final_counts_stream(spark, str(split_base), out, ck).awaitTermination()
-    emitted = spark_rows(spark.read.parquet(out).select("source", "window_start", "n_rows"))
-    exact = spark_rows(arrivals.link_arrivals_hourly(spark, sf001))
-    assert emitted and not (emitted - exact)   # every emitted window carries its exact, final count
-
-
 def test_business_context_location(spark, sf001, scratch):
     from rulecast.plans import publish
     publish.write_business_context(spark, sf001, scratch)

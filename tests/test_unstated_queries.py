@@ -62,10 +62,11 @@ def test_full_sample_preview_is_exact(spark, sf001):
     exact = profile_audits.attribute_distribution(spark, sf001)
     total = enrichment.entity_profile(spark, sf001).count()
     want = {(r["column_name"], r["value"]): (r["n_entities"], r["n_entities"] / total) for r in exact.collect()}
-    got = {(r["column_name"], r["value"]): (r["n_sampled"], r["share"]) for r in preview.collect()}
+    assert {r["n_sampled"] for r in preview.collect()} == {total}
+    got = {(r["column_name"], r["value"]): r["share"] for r in preview.collect()}
     assert got.keys() == want.keys()
-    for k, (n, share) in got.items():
-        assert n == want[k][0] and abs(share - want[k][1]) < 1e-12
+    for k, share in got.items():
+        assert abs(share - want[k][1]) < 1e-12
 
 
 def test_duplicate_candidates_match_union_find(spark, sf001):
