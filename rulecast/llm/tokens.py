@@ -53,8 +53,14 @@ def encoder(tokenizer: str = BYTE_BPE) -> Encoder:
     return Encoder(tokenizer if os.path.isabs(tokenizer) else os.path.join(os.environ["TOKENIZER_DIR"], tokenizer))
 
 
+#: Widths in bits that plain numbers have: their bytes are packed as they are.
+_PLAIN = {8: "<u1", 16: "<u2", 32: "<u4"}
+
+
 def pack_bits(ids: np.ndarray, bits: int) -> bytes:
     """Ids side by side in ``bits`` bits each: eight ids fill ``bits`` whole bytes."""
+    if bits in _PLAIN:
+        return ids.astype(_PLAIN[bits]).tobytes() + bytes(-len(ids) % 8 * bits // 8)
     lanes = np.zeros((-(-len(ids) // 8), 8), np.uint64)
     lanes.reshape(-1)[:len(ids)] = ids
     out = np.zeros((len(lanes), bits), np.uint8)
@@ -68,6 +74,8 @@ def pack_bits(ids: np.ndarray, bits: int) -> bytes:
 
 def unpack_bits(packed: bytes, bits: int, start: int, end: int) -> np.ndarray:
     """Ids ``start`` to ``end`` of pack_bits' output; reads only the bytes that hold them."""
+    if bits in _PLAIN:
+        return np.frombuffer(packed, _PLAIN[bits])[start:end].astype("<u4")
     first = start // 8
     data = np.frombuffer(packed, np.uint8)[first * bits:-(-end // 8) * bits].reshape(-1, bits)
     out = np.empty((len(data), 8), "<u4")
