@@ -76,8 +76,9 @@ def train_toxicity(sample: pa.Table) -> ToxicityModel:
     label = sample["label"].to_numpy()
     if not len(label):
         return ToxicityModel(np.zeros(0, np.uint64), np.zeros(0), 0.0)
-    # First each document's distinct terms, to choose the evidence; only that is kept of the sentences.
-    terms, owners = [], []
+    # First the documents and toxic documents with each term are counted, to choose the evidence. Counts are added up after every few
+    # texts, and of the sentences only the evidence is kept.
+    names, in_all, in_toxic = np.zeros(0, np.uint64), np.zeros(0), np.zeros(0)
     for rows, data, offsets in buffers(sample["text"]):
         sentences = Sentences(data, offsets)
         doc = sentences.doc[sentences.of_term]
@@ -85,15 +86,11 @@ def train_toxicity(sample: pa.Table) -> ToxicityModel:
         term, doc = sentences.terms[order], doc[order]
         new = np.ones(len(term), bool)
         new[1:] = (term[1:] != term[:-1]) | (doc[1:] != doc[:-1])
-        terms.append(term[new])
-        owners.append((rows.start + doc[new]).astype(np.int32))
-    names, place = np.unique(np.concatenate(terms), return_inverse=True)
-    owner = np.concatenate(owners)
-    del terms, owners
+        names, place = np.unique(np.r_[names, term[new]], return_inverse=True)
+        in_toxic = np.bincount(place, np.r_[in_toxic, label[rows.start + doc[new]]])
+        in_all = np.bincount(place, np.r_[in_all, np.ones(new.sum())])
     toxic = max(1.0, label.sum())
     clean = max(1.0, len(label) - toxic)
-    in_toxic = np.bincount(place, label[owner], len(names))
-    in_all = np.bincount(place, minlength=len(names))
     rate = in_all / len(label)
     error = np.sqrt(rate * (1 - rate) * (1 / toxic + 1 / clean)) + 1e-12
     z = (in_toxic / toxic - (in_all - in_toxic) / clean) / error
