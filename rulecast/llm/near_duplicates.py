@@ -81,7 +81,9 @@ def index_keys(sets: DataFrame) -> DataFrame:
     held = stored(tokens.groupBy("token").agg(F.count("*").alias("sets")).where("sets > 1"))
     shared = (tokens.join(held, "token").groupBy("set", "n")
               .agg(F.sort_array(F.collect_list(F.struct("token", (F.col("sets") > RARE).alias("frequent")))).alias("shared"),
-                   F.sum("sets").alias("common")))
+                   F.sum("sets").alias("common"))
+              # what a set shares with all others together bounds what it shares with one
+              .where(F.size("shared") >= least_common()))
     frequent = F.transform(F.filter("shared", lambda x: x["frequent"]), lambda x: x["token"])
     rare = F.transform(F.filter("shared", lambda x: ~x["frequent"]), lambda x: x["token"])
     pairs = F.transform(F.arrays_zip(F.slice("frequent", 1, F.greatest(F.size("frequent") - 1, F.lit(0))).alias("a"),
@@ -92,9 +94,8 @@ def index_keys(sets: DataFrame) -> DataFrame:
             .select("key", "set", "n", F.col("n").alias("core"), F.struct((-F.col("common")).alias("rare"), "n", "set").alias("place")))
 
 
-def with_core(docs: DataFrame, sets: DataFrame, keys: DataFrame) -> DataFrame:
+def with_core(texts: DataFrame, keys: DataFrame) -> DataFrame:
     """``keys`` with ``core`` counted over the sets in it."""
-    needed = stored(keys.select("set").distinct().join(sets.select("set", "doc_id"), "set"))
 
     def shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -106,20 +107,19 @@ def with_core(docs: DataFrame, sets: DataFrame, keys: DataFrame) -> DataFrame:
                     [pa.array(np.concatenate(found).view(np.int64)), pa.array(np.repeat(names[rows], [len(s) for s in found]))],
                     ["shingle", "set"])
 
-    held = (docs.select(F.col("doc_id").cast("long"), "text").join(needed, "doc_id").select("set", "text")
-            .mapInArrow(shingles, "shingle long, set long"))
+    held = texts.join(stored(keys.select("set").distinct()), "set").select("set", "text").mapInArrow(shingles, "shingle long, set long")
     own = stored(held.groupBy("shingle").agg(F.count("*").alias("sets"), F.min("set").alias("set")).where("sets = 1")
                  .groupBy("set").agg(F.count("*").alias("own")))
     return (keys.join(own, "set", "left").withColumn("core", F.col("n") - F.coalesce("own", F.lit(0))).drop("own"))
 
 
-def linked_pairs(docs: DataFrame, sets: DataFrame, pairs: DataFrame) -> DataFrame:
-    """The ``pairs`` (a, b) of ``sets`` whose whole shingle sets are similar enough to link."""
+def linked_pairs(texts: DataFrame, pairs: DataFrame) -> DataFrame:
+    """The ``pairs`` (a, b) of sets whose whole shingle sets are similar enough to link."""
     groups = pairs.groupBy("b").agg(F.ceil(F.count("*") / GROUP).alias("parts"))
     sent = pairs.join(groups, "b").withColumn("part", F.pmod(F.xxhash64("a"), F.col("parts")))
     members = sent.select("b", "part", F.col("a").alias("set"), F.lit(1).alias("place"))
     pivots = sent.select("b", "part", F.col("b").alias("set"), F.lit(0).alias("place")).distinct()
-    needed = stored(members.unionByName(pivots).join(sets.select("set", "doc_id"), "set"))
+    needed = stored(members.unionByName(pivots))
 
     def compared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         group, pivot = None, np.zeros(0, np.uint64)
@@ -139,7 +139,7 @@ def linked_pairs(docs: DataFrame, sets: DataFrame, pairs: DataFrame) -> DataFram
                             links.append((name[i], b[i]))
             yield pa.RecordBatch.from_arrays([pa.array([x[k] for x in links], pa.int64()) for k in (0, 1)], ["a", "b"])
 
-    return (docs.select(F.col("doc_id").cast("long"), "text").join(needed, "doc_id").select("b", "part", "place", "set", "text")
+    return (texts.join(needed, "set").select("b", "part", "place", "set", "text")
             .repartition("b", "part").sortWithinPartitions("b", "part", "place")
             .mapInArrow(compared, "a long, b long").distinct())
 
@@ -148,6 +148,10 @@ def near_duplicate_links(docs: DataFrame, sets: DataFrame) -> tuple[DataFrame, D
     """Links (a, b) that connect all similar ``sets``, and each linked set's component (node, component)."""
     spark = docs.sparkSession
     keys = stored(index_keys(sets))
+    # The texts of sets that may have a similar one, read from the documents once for all steps. A row
+    # whose doc_id has several texts may bring another set's text, which is noticed where it is read.
+    wanted = keys.select("set").distinct().join(sets.select("set", "doc_id"), "set")
+    texts = stored(docs.select(F.col("doc_id").cast("long"), "text").join(wanted, "doc_id").select("set", "text"))
     links = spark.createDataFrame([], "a long, b long")
     components = spark.createDataFrame([], "node long, component long")
     done, more = 0, 1
@@ -162,7 +166,7 @@ def near_duplicate_links(docs: DataFrame, sets: DataFrame) -> tuple[DataFrame, D
         if members.isEmpty():
             return links, components
         if more > RARE:
-            members = stored(with_core(docs, sets, members))
+            members = stored(with_core(texts, members))
         keys = members.drop("component")
         order = Window.partitionBy("key").orderBy("place")
         pivots = (members.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= done + more)
@@ -177,7 +181,7 @@ def near_duplicate_links(docs: DataFrame, sets: DataFrame) -> tuple[DataFrame, D
         prefixes = sets.select("set", "prefix")
         likely = (met.join(prefixes.toDF("a", "prefix_a"), "a").join(prefixes.toDF("b", "prefix_b"), "b")
                   .where(F.size(F.array_intersect("prefix_a", "prefix_b")) >= least_common()).select("a", "b"))
-        links = stored(links.unionByName(linked_pairs(docs, sets, stored(likely))))
+        links = stored(links.unionByName(linked_pairs(texts, stored(likely))))
         components = stored(components_of_links(links))
         done, more = done + more, RARE if more == 1 else more * 256
 

@@ -32,6 +32,8 @@ STEMS = (4, 6)
 #: A term is evidence if so many training documents have it and its rates differ by so many standard errors.
 LEAST_DOCS, LEAST_Z = 4, 4.0
 STEPS, RATE, DECAY = 400, 0.05, 1e-4
+#: Bytes of text looked at together in training, which shares its memory with Spark's driver.
+TRAINING_CHUNK = 256 << 10
 
 
 class Sentences:
@@ -79,7 +81,7 @@ def train_toxicity(sample: pa.Table) -> ToxicityModel:
     # First the documents and toxic documents with each term are counted, to choose the evidence. Counts are added up after every few
     # texts, and of the sentences only the evidence is kept.
     names, in_all, in_toxic = np.zeros(0, np.uint64), np.zeros(0), np.zeros(0)
-    for rows, data, offsets in buffers(sample["text"]):
+    for rows, data, offsets in buffers(sample["text"], TRAINING_CHUNK):
         sentences = Sentences(data, offsets)
         doc = sentences.doc[sentences.of_term]
         order = np.lexsort((sentences.terms, doc))
@@ -98,7 +100,7 @@ def train_toxicity(sample: pa.Table) -> ToxicityModel:
 
     model = ToxicityModel(names[chosen], np.zeros(len(chosen)), -2.0)
     feature, sentence, doc, before = [], [], [], 0
-    for rows, data, offsets in buffers(sample["text"]):
+    for rows, data, offsets in buffers(sample["text"], TRAINING_CHUNK):
         sentences = Sentences(data, offsets)
         found, known = model.known(sentences.terms)
         feature.append(known)

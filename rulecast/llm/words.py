@@ -95,8 +95,8 @@ class Words:
         return out
 
 
-def buffers(texts: pa.Array | pa.ChunkedArray) -> Iterator[tuple[slice, np.ndarray, np.ndarray]]:
-    """Consecutive rows of a text column as bytes, with each text's offset; a null text is empty."""
+def buffers(texts: pa.Array | pa.ChunkedArray, chunk: int = CHUNK_BYTES) -> Iterator[tuple[slice, np.ndarray, np.ndarray]]:
+    """Consecutive rows of a text column as bytes, up to ``chunk`` at once, with each text's offset; a null text is empty."""
     row = 0
     for part in texts.chunks if isinstance(texts, pa.ChunkedArray) else [texts]:
         part = part.cast(pa.large_string()).fill_null("")
@@ -106,7 +106,7 @@ def buffers(texts: pa.Array | pa.ChunkedArray) -> Iterator[tuple[slice, np.ndarr
         data = np.frombuffer(part.buffers()[2] or b"", np.uint8)
         lo = 0
         while lo < len(part):
-            hi = max(lo + 1, int(np.searchsorted(offsets, offsets[lo] + CHUNK_BYTES, "right")) - 1)
+            hi = max(lo + 1, int(np.searchsorted(offsets, offsets[lo] + chunk, "right")) - 1)
             yield slice(row + lo, row + hi), data[offsets[lo]:offsets[hi]], offsets[lo:hi + 1] - offsets[lo]
             lo = hi
         row += len(part)
