@@ -11,15 +11,15 @@ a key, and only for sets whose prefix has so many frequent ones that these alone
 Similar sets share nine or more prefix shingles, and two neighbouring ones, but for a
 chance of about 1 in 10^8 per pair; for sets within PREFIX, always.
 
-The sets of a key are not paired with each other. They are compared, whole, with a pivot: the
-set with the most common content. What links joins its component; keys whose sets are
-all in one component are done, the others go on with many more pivots, until each
-set has met every pivot outside its component. So no link between components is lost, and
-a group of thousands of near copies costs little more than one comparison each.
-
-Sets that quote the same text but don't link would still all meet. So before the large steps
-the shingles that only one of the remaining sets holds are counted: no other set can share them,
-which bounds a set's similarity to any other, and pairs whose bound is too low are left out.
+The sets of a key are not paired with each other. They are compared, whole, with a pivot, at
+first the set with the most common content. What links joins its component; keys whose sets are
+all in one component are done, and the others get a new pivot for as long as that settles many of
+them. So a group of thousands of near copies costs little more than a few comparisons each.
+
+Sets that quote the same text but don't link remain. The shingles that only one of them holds
+are counted: no other set can share them, which bounds a set's similarity to any other, and sets whose
+bound is too low are left out. The rest of each key is cut into blocks, which meet pairwise. A task
+compares all sets of two blocks at once, and returns only links that connect what is similar.
 """
 
 from __future__ import annotations
@@ -28,7 +28,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rulecast.operators.graph import components_of_links
@@ -43,6 +43,10 @@ PREFIX, COMMON = 32, 9
 RARE = 16
 #: Comparisons in one task's group: a pivot with more is sent out as often as needed.
 GROUP = 256
+#: Sets of a block, and about how many shingles they have together.
+BLOCK_SETS, BLOCK_SHINGLES = 512, 1 << 19
+#: Another pivot is tried while the last one left at most this share of the sets unsettled.
+WORTHWHILE = 0.7
 
 
 def digest(shingles: np.ndarray) -> int:
@@ -72,10 +76,9 @@ def least_common(n: str = "n"):
 
 
 def index_keys(sets: DataFrame) -> DataFrame:
-    """(key, set, n, core, place): the single shingles and combinations by which similar sets meet.
+    """(key, set, n, common): the single shingles and combinations by which similar sets meet.
 
-    ``place`` orders the sets, those with the most common content first; ``core`` is the
-    number of shingles that a set may share with others, at first all ``n``.
+    ``common`` is higher for sets with more common content.
     """
     tokens = sets.select("set", "n", F.explode("prefix").alias("token"))
     held = stored(tokens.groupBy("token").agg(F.count("*").alias("sets")).where("sets > 1"))
@@ -90,12 +93,11 @@ def index_keys(sets: DataFrame) -> DataFrame:
                                      F.slice("frequent", 2, PREFIX).alias("b")), lambda x: F.xxhash64(x["a"], x["b"]))
     return (shared.select("set", "n", "common", rare.alias("rare"), frequent.alias("frequent"))
             .withColumn("combined", F.when(F.size("frequent") >= least_common(), pairs).otherwise(F.array().cast("array<long>")))
-            .select(F.explode(F.concat("rare", "combined")).alias("key"), "set", "n", "common")
-            .select("key", "set", "n", F.col("n").alias("core"), F.struct((-F.col("common")).alias("rare"), "n", "set").alias("place")))
+            .select(F.explode(F.concat("rare", "combined")).alias("key"), "set", "n", "common"))
 
 
-def with_core(texts: DataFrame, keys: DataFrame) -> DataFrame:
-    """``keys`` with ``core`` counted over the sets in it."""
+def linkable(texts: DataFrame, keys: DataFrame) -> DataFrame:
+    """The ``keys`` of sets that share enough shingles with the others in ``keys`` to be similar to one."""
 
     def shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -110,7 +112,7 @@ def with_core(texts: DataFrame, keys: DataFrame) -> DataFrame:
     held = texts.join(stored(keys.select("set").distinct()), "set").select("set", "text").mapInArrow(shingles, "shingle long, set long")
     own = stored(held.groupBy("shingle").agg(F.count("*").alias("sets"), F.min("set").alias("set")).where("sets = 1")
                  .groupBy("set").agg(F.count("*").alias("own")))
-    return (keys.join(own, "set", "left").withColumn("core", F.col("n") - F.coalesce("own", F.lit(0))).drop("own"))
+    return keys.join(own, "set", "left").where((F.col("n") - F.coalesce("own", F.lit(0))) * 4 >= F.col("n") * 3).drop("own")
 
 
 def linked_pairs(texts: DataFrame, pairs: DataFrame) -> DataFrame:
@@ -144,6 +146,77 @@ def linked_pairs(texts: DataFrame, pairs: DataFrame) -> DataFrame:
             .mapInArrow(compared, "a long, b long").distinct())
 
 
+def connecting_links(sets: list[np.ndarray]) -> list[tuple[int, int]]:
+    """Links (i, j) between similar ``sets`` that connect all those connected by similarity."""
+    sizes = np.array([len(s) for s in sets])
+    _, column, held = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
+    shared = held[column] > 1
+    row, column = np.repeat(np.arange(len(sets)), sizes)[shared], column[shared]
+    order = np.argsort(column, kind="stable")
+    row, column = row[order], (np.cumsum(np.diff(column[order], prepend=-1) > 0) - 1)
+    both = np.zeros((len(sets), len(sets)), np.float32)  # whole numbers below 2^24 are exact
+    for lo in range(0, int(column[-1]) + 1 if len(column) else 0, BLOCK_SETS):
+        part = slice(*np.searchsorted(column, (lo, lo + BLOCK_SETS)))
+        holds = np.zeros((len(sets), BLOCK_SETS), np.float32)
+        holds[row[part], column[part] - lo] = 1
+        both += holds @ holds.T
+    links, free = [], np.ones(len(sets), bool)
+    for first in range(len(sets)):
+        ahead = [first] if free[first] else []
+        free[first] = False
+        while ahead:
+            i = ahead.pop()
+            shares = both[i].astype(np.int64)
+            found = np.flatnonzero(free & (100 * shares >= 75 * (sizes[i] + sizes - shares)))
+            free[found] = False
+            links += [(i, j) for j in found]
+            ahead += found.tolist()
+    return links
+
+
+def links_in_blocks(texts: DataFrame, keys: DataFrame) -> DataFrame:
+    """Links (a, b) that connect the similar sets of each key."""
+    # Near copies share many keys. One is enough of those that hold the same sets.
+    size = F.greatest(F.ceil(F.count("*") / BLOCK_SETS), F.ceil(F.sum("n") / BLOCK_SHINGLES)).cast("int")
+    groups = (keys.groupBy("key").agg(F.count("*").alias("sets"), F.sum(F.xxhash64("set").cast("decimal(20,0)")).alias("members"), size.alias("parts"))
+              .where("sets > 1").groupBy("sets", "members", "parts").agg(F.min("key").alias("key")).select("key", "parts"))
+    own = F.pmod(F.xxhash64("set"), F.col("parts")).cast("int")
+    others = F.filter(F.sequence(F.lit(0), F.col("parts") - 1), lambda x: (x != F.col("own")) | (F.col("parts") == 1))
+    sent = stored(keys.join(stored(groups), "key").withColumn("own", own).select("key", "set", "own", F.explode(others).alias("other"))
+                  .select("key", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high"), "set"))
+
+    def compared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        def links() -> pa.RecordBatch:
+            found = connecting_links(list(held.values())) if len(held) > 1 else []
+            names = list(held)
+            return pa.RecordBatch.from_arrays([pa.array([names[x[k]] for x in found], pa.int64()) for k in (0, 1)], ["a", "b"])
+
+        group, held = None, {}
+        for batch in batches:
+            places, names = list(zip(*(batch[c].to_pylist() for c in ("key", "low", "high")))), batch["set"].to_pylist()
+            for rows, data, offsets in buffers(batch["text"]):
+                for i, s in enumerate(Words(data, offsets).shingles(), rows.start):
+                    if places[i] != group:
+                        yield links()
+                        group, held = places[i], {}
+                    if len(s) and digest(s) == names[i]:  # else another row with the same doc_id
+                        held[names[i]] = s
+        yield links()
+
+    return (texts.join(sent, "set").select("key", "low", "high", "set", "text")
+            .repartition("key", "low", "high").sortWithinPartitions("key", "low", "high")
+            .mapInArrow(compared, "a long, b long").distinct())
+
+
+def unsettled(keys: DataFrame, components: DataFrame) -> DataFrame:
+    """``keys`` whose sets are in several components, with each set's ``component``."""
+    members = (keys.join(components.withColumnRenamed("node", "set"), "set", "left")
+               .withColumn("component", F.coalesce("component", "set")))
+    open_keys = (members.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high"))
+                 .where("low != high").select("key"))
+    return members.join(stored(open_keys), "key")
+
+
 def near_duplicate_links(docs: DataFrame, sets: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Links (a, b) that connect all similar ``sets``, and each linked set's component (node, component)."""
     spark = docs.sparkSession
@@ -152,38 +225,28 @@ def near_duplicate_links(docs: DataFrame, sets: DataFrame) -> tuple[DataFrame, D
     # whose doc_id has several texts may bring another set's text, which is noticed where it is read.
     wanted = keys.select("set").distinct().join(sets.select("set", "doc_id"), "set")
     texts = stored(docs.select(F.col("doc_id").cast("long"), "text").join(wanted, "doc_id").select("set", "text"))
+    prefixes = sets.select("set", "prefix")
     links = spark.createDataFrame([], "a long, b long")
     components = spark.createDataFrame([], "node long, component long")
-    done, more = 0, 1
-    while True:
-        members = (keys.join(components.withColumnRenamed("node", "set"), "set", "left")
-                   .withColumn("component", F.coalesce("component", "set")))
-        open_component = F.when(F.col("core") * 4 >= F.col("n") * 3, F.col("component"))
-        unsettled = (members.groupBy("key").agg(F.min(open_component).alias("low"), F.max(open_component).alias("high"),
-                                                F.count("*").alias("members"))
-                     .where((F.col("low") != F.col("high")) & (F.col("members") > done)).select("key"))
-        members = stored(members.join(unsettled, "key"))
-        if members.isEmpty():
-            return links, components
-        if more > RARE:
-            members = stored(with_core(texts, members))
-        keys = members.drop("component")
-        order = Window.partitionBy("key").orderBy("place")
-        pivots = (members.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= done + more)
-                  .where(F.col("rank") > done)
-                  .select("key", F.col("set").alias("b"), F.col("n").alias("m"), F.col("core").alias("other_core"),
-                          F.col("component").alias("other"), F.col("place").alias("other_place")))
+    members, drawn, before = stored(unsettled(keys, components)), 0, None
+    while (left := members.count()) and (before is None or left <= before * WORTHWHILE):
+        place = F.xxhash64(F.lit(drawn), "set") if drawn else -F.col("common")
+        pivots = stored(members.groupBy("key").agg(F.min(F.struct(place.alias("place"), "set", "n", "component")).alias("pivot")))
         # Sets of n and m shingles that share s of them are similar if s / (n + m - s) is 3 / 4 or more.
-        # Those before a pivot were pivots themselves.
-        met = (members.join(pivots, "key").where((F.col("component") != F.col("other")) & (F.col("place") > F.col("other_place")))
-               .where(F.least("core", "other_core") * 7 >= (F.col("n") + F.col("m")) * 3)
-               .select(F.col("set").alias("a"), "b", "n").distinct())
-        prefixes = sets.select("set", "prefix")
+        met = (members.join(pivots, "key").where(F.col("component") != F.col("pivot.component"))
+               .where(F.least("n", "pivot.n") * 4 >= F.greatest("n", "pivot.n") * 3)
+               .select(F.col("set").alias("a"), F.col("pivot.set").alias("b"), "n").distinct())
         likely = (met.join(prefixes.toDF("a", "prefix_a"), "a").join(prefixes.toDF("b", "prefix_b"), "b")
                   .where(F.size(F.array_intersect("prefix_a", "prefix_b")) >= least_common()).select("a", "b"))
         links = stored(links.unionByName(linked_pairs(texts, stored(likely))))
         components = stored(components_of_links(links))
-        done, more = done + more, RARE if more == 1 else more * 256
+        members, drawn, before = stored(unsettled(members.drop("component"), components)), drawn + 1, left
+    if left:
+        rest = stored(linkable(texts, members.drop("component")))
+        rest = stored(unsettled(rest, components))
+        links = stored(links.unionByName(links_in_blocks(texts, rest)).distinct())
+        components = stored(components_of_links(links))
+    return links, components
 
 
 def near_duplicates(docs: DataFrame) -> DataFrame:

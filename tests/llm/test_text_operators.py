@@ -200,3 +200,23 @@ def test_words_split_like_the_pattern():
     for _, data, offsets in buffers(pa.array(texts)):
         counts = np.diff(Words(data, offsets).bounds).tolist()
     assert counts == [len(re.findall(r"[^\x20\x09-\x0D]+", t or "")) for t in texts]
+
+
+def test_blocks_connect_what_all_pairs_connect(spark, monkeypatch):
+    monkeypatch.setattr(near_duplicates, "BLOCK_SETS", 8)  # 40 sets meet in several blocks
+    base, rows = prose(5, 120), []
+    for i in range(40):
+        copy = list(base)
+        for k in range(i % 9):
+            copy[(i * 17 + k * 13) % 120] = f"x{i}-{k}"
+        rows.append((i, " ".join(copy)))
+    rows = list({text: (i, text) for i, text in reversed(rows)}.values())
+    sets = near_duplicates.shingle_profiles(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    texts = spark.createDataFrame([(s["set"], dict(rows)[s["doc_id"]]) for s in sets], "set long, text string")
+    keys = spark.createDataFrame([(key, s["set"], s["n"]) for key in (1, 2) for s in sets], "key long, set long, n long")
+    links = [(r["a"], r["b"]) for r in near_duplicates.links_in_blocks(texts, keys).collect()]
+    component = {s["set"]: s["doc_id"] for s in sets}
+    for _ in sets:
+        for a, b in links:
+            component[a] = component[b] = min(component[a], component[b])
+    assert {s["doc_id"]: (s["n"], component[s["set"]]) for s in sets} == linked_components(sorted(rows))
