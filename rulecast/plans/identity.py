@@ -27,8 +27,8 @@ def short_host(fqdn: Column) -> Column:
     return F.split(fqdn, "[.]").getItem(0)
 
 
-# Identity keys per source: (key kind, column expression).
-def _keys(spark: SparkSession, base: str) -> DataFrame:
+def record_keys(spark: SparkSession, base: str) -> DataFrame:
+    """(node, key) of every serial number and host name of the raw records, of any version; ``node`` is source:raw_id."""
     specs = {
         "cmdb_asset": [("serial", F.col("serial_number")), ("host", short_host(F.col("fqdn")))],
         "scan_host": [("host", F.col("name"))],
@@ -59,7 +59,7 @@ def _nodes(spark: SparkSession, base: str) -> DataFrame:
 def device_identity_clusters(spark: SparkSession, base: str) -> DataFrame:
     """Every raw record with its identity cluster (smallest source:raw_id) and size."""
     nodes = _nodes(spark, base)
-    comp = connected_components(nodes.select("node"), _keys(spark, base))
+    comp = connected_components(nodes.select("node"), record_keys(spark, base))
     sizes = comp.groupBy("component").agg(F.count(F.lit(1)).alias("cluster_size"))
     return (nodes.join(comp, "node").join(sizes, "component")
             .select("source", "raw_id", F.col("component").alias("cluster_id"), "cluster_size"))

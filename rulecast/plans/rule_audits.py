@@ -9,7 +9,7 @@ from ..operators.expressions import case_conditions, rule_inputs
 from ..operators.profile import origin
 from ..operators.reshape import as_text
 from ..operators.rules import apply_rules, validate_rules
-from ..sources.devices import INVENTORY_COLUMNS
+from ..sources.devices import INVENTORY_COLUMNS, SOURCES
 from ..sources.tables import Catalog
 from .enrichment import DEVICE, build_profile, declared_sources, rule_sets
 
@@ -69,3 +69,30 @@ def rule_branch_coverage(spark: SparkSession, base: str, dt: str | None = None)
                               F.col(f"taken_{at}").alias("n_taken"), F.col(f"true_{at}").alias("n_true"))
                      for at, (name, branch, condition) in enumerate(branches)])
     return df.agg(*counts).select(F.inline(rows))
+
+
+def source_loss_impact(spark: SparkSession, base: str, dt: str | None = None) -> DataFrame:
+    """What breaks if a source goes away: per source and attribute, each change of a result and how many profiled devices it befalls.
+
+    The rules run again on the same profile with the source's columns empty, once per source and all in one pass over the
+    devices. Devices stay, even those that only the lost source has records of.
+    """
+    catalog = Catalog(spark, base)
+    rules = rule_sets(catalog).get(DEVICE, [])
+    profile = build_profile(catalog, dt, declared_sources(DEVICE, rules))
+    validate_rules(profile, rules, reserved=INVENTORY_COLUMNS)
+    wide, changes = profile, []
+    for number, source in enumerate((None, *SOURCES)):
+        lost = {c: f"_kept_{c}" for c in profile.columns if source and c.startswith(f"{source}_")}
+        if source and not lost:
+            continue
+        wide = wide.withColumnsRenamed(lost).withColumns({c: F.lit(None).cast(profile.schema[c].dataType) for c in lost})
+        wide = apply_rules(wide, rules)
+        wide = wide.withColumns({f"_{number}_{r.name}": as_text(wide, r.name) for r in rules})
+        wide = wide.drop(*[r.name for r in rules], *lost).withColumnsRenamed({kept: c for c, kept in lost.items()})
+        changes += [F.struct(F.lit(source).alias("source"), F.lit(r.name).alias("column_name"), F.col(f"_0_{r.name}").alias("value"),
+                             F.col(f"_{number}_{r.name}").alias("value_without")) for r in rules if source]
+    if not changes:
+        return spark.createDataFrame([], "source string, column_name string, value string, value_without string, n_devices long")
+    return (wide.select(F.inline(F.array(*changes))).where(~F.col("value").eqNullSafe(F.col("value_without")))
+            .groupBy("source", "column_name", "value", "value_without").agg(F.count("*").alias("n_devices")))
