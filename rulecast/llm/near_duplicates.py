@@ -44,7 +44,7 @@ RARE = 16
 #: Comparisons in one task's group: a pivot with more is sent out as often as needed.
 GROUP = 256
 #: Sets of a block, and about how many shingles they have together.
-BLOCK_SETS, BLOCK_SHINGLES = 512, 1 << 19
+BLOCK_SETS, BLOCK_SHINGLES = 2048, 1 << 20
 #: Another pivot is tried while the last one left at most this share of the sets unsettled.
 WORTHWHILE = 0.7
 
