@@ -233,5 +233,5 @@ def _listed(spans: str) -> Column:
 def document_personal_data(spark: SparkSession, location: str) -> DataFrame:
     """The personal data in every document: strict finds by kind, their checksum, and all spans."""
     found = find_personal_data(read_table(spark, location, "documents").select("doc_id", "text"))
-    counts = [F.size(F.filter("base", lambda s, n=number: s["kind"] == n)).cast("long").alias(f"n_{kind}") for number, kind in enumerate(KINDS)]
+    counts = [F.size(F.filter("base", lambda s: s["kind"] == number)).cast("long").alias(f"n_{kind}") for number, kind in enumerate(KINDS)]
     return found.select("doc_id", *counts, F.sha2(_listed("base"), 256).alias("base_sha256"), _listed("spans").alias("spans"))

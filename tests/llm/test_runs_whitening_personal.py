@@ -1,5 +1,6 @@
 """Periodic runs, whitening and personal data, over small rows made up for the tests."""
 
+import hashlib
 import random
 import re
 
@@ -148,3 +149,12 @@ def test_redaction(contacts):
     clean = {r["doc_id"]: r for r in personal_data.redact_personal_data(contacts.where("doc_id is null or doc_id >= 1000 or doc_id < 400")).collect()}
     assert clean[None]["text"] == "x [ip]" and clean[1001]["text"] is None and clean[None]["spans"] == "own"
     assert not any("@" in (r["text"] or "") or "+1 (" in (r["text"] or "") for r in clean.values())
+
+
+def test_each_kind_is_counted_by_itself(spark, scratch):
+    """The addresses and numbers are made up for the test."""
+    texts = ["jo@mail.example.org or al@mail.example.org", "10.1.2.3 then 4111 1111 1111 1111, 10.1.2.4, 10.1.2.5", "+49 30 1234567", None]
+    spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").write.parquet(f"{scratch}/documents.parquet")
+    found = {r["doc_id"]: r for r in personal_data.document_personal_data(spark, scratch).collect()}
+    assert [tuple(found[i][f"n_{kind}"] for kind in personal_data.KINDS) for i in range(4)] == [(2, 0, 0, 0), (0, 3, 1, 0), (0, 0, 0, 1), (0, 0, 0, 0)]
+    assert found[0]["base_sha256"] == hashlib.sha256(b"email:0:19,email:23:42").hexdigest()
