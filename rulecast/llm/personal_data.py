@@ -43,8 +43,8 @@ GENEROUS = {
     "card": re.compile(r"(?<![\w.])[0-9](?:[\x20./_-]{0,2}[0-9]){12,18}(?![\w]|\.[0-9])"),
     "phone": re.compile(r"(?<![\w.+])(?:\([0-9]{2,5}\)|[0-9]{2,5})(?:[\x20()./-]{1,2}[0-9]{2,5}){1,4}(?![\w]|\.[0-9])"),
 }
-#: Examples that the trees learn from at most, and the share of them that sets the thresholds.
-SAMPLE_EXAMPLES, CALIBRATION = 20_000, 0.3
+#: The share of the examples that sets the thresholds, and the steps from 0 to 1 that a threshold may take.
+CALIBRATION, STEPS = 0.3, 1000
 #: Of the proposals that reach a kind's threshold, so many must be right.
 PRECISION = 0.98
 TREES, DEPTH = 15, 4
@@ -152,31 +152,32 @@ def _chance() -> Column:
     return vector_to_array("probability")[1]
 
 
-def train_judge(proposals: DataFrame, most: int = SAMPLE_EXAMPLES, precision: float = PRECISION) -> tuple[PipelineModel, Mapping[int, float]] | None:
-    """Boosted trees fitted to up to ``most`` labelled proposals, spread evenly by a hash, and each kind's threshold.
+def train_judge(proposals: DataFrame, precision: float = PRECISION) -> tuple[PipelineModel, Mapping[int, float]] | None:
+    """Boosted trees fitted to the labelled proposals, and each kind's threshold.
 
-    A kind without examples on either side gets no threshold, so none of its proposals are taken. None if there are
-    no two labels to learn from.
+    Proposals that look the same to the trees are one example that counts as many times. A share of all examples, chosen by a hash of
+    their looks, sets the thresholds, and the trees learn from all others. A kind without examples on either side gets no
+    threshold, so none of its proposals are taken. None if there are no two labels to learn from.
     """
-    order = F.xxhash64("row", "kind", "begin")
-    sample = stored(proposals.where(F.col("label").isNotNull()).orderBy(order, "row", "kind", "begin", "end").limit(most)
-                    .withColumn("kind", F.col("kind").cast("string")).withColumn("_held", F.pmod(F.xxhash64(order), F.lit(1000)) < 1000 * CALIBRATION))
-    learnt = sample.where("NOT _held")
+    looks = [*_NAMES, *_NUMBERS]
+    examples = stored(proposals.where(F.col("label").isNotNull()).withColumn("kind", F.col("kind").cast("string"))
+                      .groupBy("label", *looks).agg(F.count("*").cast("double").alias("times"))
+                      .withColumn("_held", F.pmod(F.xxhash64(*looks), F.lit(1000)) < 1000 * CALIBRATION))
+    learnt = examples.where("NOT _held")
     if learnt.select("label").distinct().count() < 2:
         return None
-    trees = GBTClassifier(labelCol="label", featuresCol="features", maxIter=TREES, maxDepth=DEPTH, stepSize=0.3, seed=1)
+    trees = GBTClassifier(labelCol="label", featuresCol="features", weightCol="times", maxIter=TREES, maxDepth=DEPTH, stepSize=0.3, seed=1)
     model = Pipeline(stages=[FeatureHasher(inputCols=_NAMES, outputCol="context", numFeatures=256),
                              VectorAssembler(inputCols=[*_NUMBERS, "context"], outputCol="features"), trees]).fit(learnt)
-    judged = model.transform(sample.where("_held")).select("kind", "label", _chance().alias("chance")).collect()
+    judged = (model.transform(examples.where("_held")).groupBy("kind", F.floor(_chance() * STEPS).alias("step"))
+              .agg(F.sum(F.col("label") * F.col("times")).alias("right"), F.sum("times").alias("total")).collect())
     thresholds = {}
     for kind in range(len(KINDS)):
         right = total = 0
-        own = sorted(((r["chance"], r["label"]) for r in judged if r["kind"] == str(kind)), reverse=True)
-        for place, (chance, label) in enumerate(own):
-            right, total = right + label, total + 1
-            last_of_ties = place + 1 == len(own) or own[place + 1][0] < chance
-            if last_of_ties and chance >= 0.5 and right >= precision * total:
-                thresholds[kind] = chance
+        for r in sorted((r for r in judged if r["kind"] == str(kind)), key=lambda r: -r["step"]):
+            right, total = right + r["right"], total + r["total"]
+            if 2 * r["step"] >= STEPS and right >= precision * total:
+                thresholds[kind] = r["step"] / STEPS
     return model, thresholds
 
 

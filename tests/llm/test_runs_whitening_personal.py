@@ -8,6 +8,7 @@ import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from rulecast.llm import personal_data, runs, whitening
 
@@ -158,3 +159,17 @@ def test_each_kind_is_counted_by_itself(spark, scratch):
     found = {r["doc_id"]: r for r in personal_data.document_personal_data(spark, scratch).collect()}
     assert [tuple(found[i][f"n_{kind}"] for kind in personal_data.KINDS) for i in range(4)] == [(2, 0, 0, 0), (0, 3, 1, 0), (0, 0, 0, 1), (0, 0, 0, 0)]
     assert found[0]["base_sha256"] == hashlib.sha256(b"email:0:19,email:23:42").hexdigest()
+
+
+def test_rare_kinds_are_learnt_among_very_many_examples(spark):
+    """A million addresses and twelve phone numbers, made up for the test."""
+    row = F.col("id")
+    phone = row >= 1_000_000
+    valid = phone | (row % 2 == 0)
+    proposals = spark.range(1_000_012).select(
+        row.alias("row"), F.when(phone, 3).otherwise(1).alias("kind"), F.lit(0).cast("long").alias("begin"), F.lit(12).cast("long").alias("end"),
+        valid.cast("double").alias("label"), *[F.lit(4.0).alias(c) for c in personal_data._NUMBERS if c not in ("length", "largest")],
+        (row % 12).cast("double").alias("length"), F.when(valid, 200.0).otherwise(900.0).alias("largest"),
+        F.lit("9.9").alias("shape"), F.lit("").alias("word_before"), F.lit("").alias("word_after"))
+    _, thresholds = personal_data.train_judge(proposals)
+    assert set(thresholds) == {1, 3}
