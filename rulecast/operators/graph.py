@@ -5,7 +5,9 @@ with more links come first, and a hash drawn anew each round orders those with a
 many. Nodes whose first neighbour is its own first join it; the links between joined
 nodes disappear, and the rest go on. The centre of a star takes in all of it at once, a
 constant share of a chain joins per round, and settled components take no part in
-later ones. The loop ends when no link is left.
+later ones. The loop ends when no link is left. Each node joins another at most once, so
+its last centre is looked up afterwards, from the last round back to the first, and no round
+handles nodes that joined before it.
 
 Neighbours are reduced by map-side combined aggregations, and joins run between
 stored tables, so adaptive execution can split the keys of nodes with very many links.
@@ -22,27 +24,28 @@ from ..sources.intermediate import stored
 def components_of_links(links: DataFrame) -> DataFrame:
     """(node, component) of every node in ``links`` (``a``, ``b``): the smallest node reachable."""
     open_links = stored(links.where("a != b").distinct())
-    labels = open_links.select(F.explode(F.array("a", "b")).alias("node")).distinct().withColumn("label", F.col("node"))
-    drawn = 0
+    rounds = []
     while not open_links.isEmpty():
-        drawn += 1
         ends = open_links.unionByName(open_links.select(F.col("b").alias("a"), F.col("a").alias("b")))
-        ranks = stored(ends.groupBy(F.col("a").alias("b")).agg((-F.floor(F.log2(F.count("*")))).alias("few"))
-                       .select("b", F.struct("few", F.xxhash64(F.lit(drawn), "b").alias("drawn"), F.col("b").alias("node")).alias("rank")))
-        own = ranks.select(F.col("b").alias("a"), "rank")
-        first = (ends.join(ranks, "b").select("a", "rank").unionByName(own).groupBy("a").agg(F.min("rank")["node"].alias("low"))
-                 .withColumnRenamed("a", "node"))
+        few = stored(ends.groupBy(F.col("a").alias("b")).agg((-F.floor(F.log2(F.count("*")))).cast("int").alias("few")))
+        rank = F.struct("few", F.xxhash64(F.lit(len(rounds) + 1), "b").alias("drawn"), F.col("b").alias("node")).alias("rank")
+        first = (ends.join(few, "b").select("a", rank).unionByName(few.select(F.col("b").alias("a"), rank))
+                 .groupBy("a").agg(F.min("rank")["node"].alias("low")).withColumnRenamed("a", "node"))
         centres = first.where("node = low").select("low")
         joined = stored(first.where("node != low").join(centres, "low").select("node", F.col("low").alias("to")))
-        labels = (labels.join(joined.withColumnRenamed("node", "label"), "label", "left")
-                  .select("node", F.coalesce("to", "label").alias("label")))
+        rounds.append(joined)
         for end in ("a", "b"):
             open_links = (open_links.join(joined.withColumnRenamed("node", end), end, "left")
                           .withColumn(end, F.coalesce("to", end)).drop("to"))
         open_links = stored(open_links.where("a != b").distinct())
-    labels = stored(labels)
-    smallest = stored(labels.groupBy("label").agg(F.min("node").alias("component")))
-    return labels.join(smallest, "label").select("node", "component")
+    if not rounds:
+        return open_links.select(F.col("a").alias("node"), F.col("b").alias("component"))
+    labels = rounds.pop().withColumnRenamed("to", "label")
+    while rounds:
+        later = labels.withColumnRenamed("node", "to")
+        labels = stored(rounds.pop().join(later, "to", "left").select("node", F.coalesce("label", "to").alias("label")).unionByName(labels))
+    smallest = stored(labels.groupBy("label").agg(F.min("node").alias("least")).select("label", F.least("label", "least").alias("component")))
+    return labels.join(smallest, "label").select("node", "component").unionByName(smallest.withColumnRenamed("label", "node"))
 
 
 def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:

@@ -3,8 +3,10 @@ against exact ones, and held-out accuracy of the learned device type."""
 
 from pyspark.sql import functions as F
 
+from rulecast.operators import graph
 from rulecast.operators.graph import connected_components
 from rulecast.plans import identity, learned, link_audits, profile_audits, store_jobs
+from rulecast.sources.intermediate import stored
 
 
 def brute_components(edges):
@@ -43,6 +45,21 @@ def test_components_of_a_chain_and_isolated_nodes(spark):
     assert got == want
 
 
+def test_later_rounds_leave_settled_nodes_alone(spark, monkeypatch):
+    # a table that joins all nodes once per round would show as many joins as there are rounds
+    joins = []
+
+    def watched(df):
+        joins.append(df._jdf.queryExecution().optimizedPlan().toString().count("Join "))
+        return stored(df)
+
+    monkeypatch.setattr(graph, "stored", watched)
+    links = spark.range(200).selectExpr("format_string('n%03d', id) AS a", "format_string('n%03d', id + 1) AS b")
+    got = graph.components_of_links(links).collect()
+    assert sorted(map(tuple, got)) == [(f"n{i:03d}", "n000") for i in range(201)]
+    assert max(joins) <= 3
+
+
 def test_identity_clusters_match_union_find(spark, sf001, duck):
     con = duck(sf001)
     rows = con.execute("""
