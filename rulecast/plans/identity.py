@@ -14,6 +14,7 @@ from ..functions.classifiers import NULL_MARKER
 from ..operators import links as L
 from ..operators.graph import connected_components
 from ..sources.devices import RECORDS, SOURCES
+from ..sources.intermediate import stored
 from ..sources.tables import read_table
 
 
@@ -56,22 +57,27 @@ def _nodes(spark: SparkSession, base: str) -> DataFrame:
     return out.distinct().withColumn("node", F.concat_ws(":", "source", "raw_id"))
 
 
+def record_clusters(spark: SparkSession, base: str) -> DataFrame:
+    """(source, raw_id, cluster_id) of every raw record; ``cluster_id`` is the cluster's smallest source:raw_id."""
+    comp = connected_components(_nodes(spark, base).select("node"), record_keys(spark, base))
+    parts = F.split("node", ":", 2)
+    return comp.select(parts[0].alias("source"), parts[1].alias("raw_id"), F.col("component").alias("cluster_id"))
+
+
 def device_identity_clusters(spark: SparkSession, base: str) -> DataFrame:
     """Every raw record with its identity cluster (smallest source:raw_id) and size."""
-    nodes = _nodes(spark, base)
-    comp = connected_components(nodes.select("node"), record_keys(spark, base))
-    sizes = comp.groupBy("component").agg(F.count(F.lit(1)).alias("cluster_size"))
-    return (nodes.join(comp, "node").join(sizes, "component")
-            .select("source", "raw_id", F.col("component").alias("cluster_id"), "cluster_size"))
+    clusters = stored(record_clusters(spark, base))
+    sizes = clusters.groupBy("cluster_id").agg(F.count(F.lit(1)).alias("cluster_size"))
+    return clusters.join(sizes, "cluster_id").select("source", "raw_id", "cluster_id", "cluster_size")
 
 
 def duplicate_entity_candidates(spark: SparkSession, base: str) -> DataFrame:
     """Devices linked to records of a shared identity cluster, grouped transitively."""
-    clusters = device_identity_clusters(spark, base)
+    clusters = record_clusters(spark, base)
     links = L.distinct_links(read_table(spark, base, RECORDS), SOURCES)
-    reach = links.join(clusters, ["source", "raw_id"]).select(
-        F.col("entity_id").alias("node"), F.col("cluster_id").alias("key"))
-    comp = connected_components(reach.select("node").distinct(), reach)
+    reach = stored(links.join(clusters, ["source", "raw_id"]).select(
+        F.col("entity_id").alias("node"), F.col("cluster_id").alias("key")).distinct())
+    comp = stored(connected_components(reach.select("node").distinct(), reach))
     sizes = comp.groupBy("component").agg(F.count(F.lit(1)).alias("group_size"))
     return (comp.join(sizes, "component").where(F.col("group_size") >= 2)
             .select(F.col("node").alias("entity_id"), F.col("component").alias("group_id"), "group_size"))
