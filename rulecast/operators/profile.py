@@ -44,6 +44,20 @@ def _order_key(table: str, source: Source) -> Column:
     return F.struct(*[F.col(f"{table}_{c}") for c in source.order_by], F.col(_LINK_ID))
 
 
+def _no_entity() -> Column:
+    return F.lit(None).cast("string").alias("entity_id")
+
+
+def _unlinked(ids: DataFrame, found: DataFrame, on: Sequence[str]) -> DataFrame:
+    """The keys of ``found`` that ``ids`` lacks, with a NULL entity id.
+
+    Only keys are compared, so the records themselves are shuffled once, with those that are linked.
+    """
+    keys = ids.select(*on, F.lit(True).alias("linked")).unionByName(found.select(*on, F.lit(False).alias("linked")))
+    return (keys.where(F.col(_LINK_ID).isNotNull()).groupBy(*on).agg(F.max("linked").alias("linked")).where(~F.col("linked"))
+            .select(_no_entity(), *on))
+
+
 def merge_records(
     links: DataFrame,
     records: Mapping[str, DataFrame],
@@ -75,11 +89,12 @@ def merge_records(
         side = df.select(F.lit(table).alias("source"), F.col(rid).alias(_LINK_ID), *prefixed(df, table, exclude=[rid]))
         found = side if found is None else found.unionByName(side, allowMissingColumns=True)
     on = ["source", _LINK_ID] if match_source else [_LINK_ID]
-    ids = links.select("entity_id", "source", F.col("raw_id").alias(_LINK_ID))
-    rows = ids.join(found if match_source else found.drop("source"), on, "left")
+    ids = links.select("entity_id", "source", F.col("raw_id").alias(_LINK_ID)).select("entity_id", *on)
     if keep_orphans:
-        orphans = found.join(ids.select(*on), on, "left_anti").withColumn("entity_id", F.lit(None).cast("string"))
-        rows = rows.unionByName(orphans)
+        ids = ids.unionByName(_unlinked(ids, found, on))
+    rows = ids.join(found if match_source else found.drop("source"), on, "left")
+    if keep_orphans:  # no link can name a record without an id
+        rows = rows.unionByName(found.where(F.col(_LINK_ID).isNull()).select(_no_entity(), *[c for c in found.columns if c in rows.columns]))
 
     aggs = []
     for table, df in records.items():

@@ -61,9 +61,11 @@ def profile_from(
 def with_inventory(inventory: DataFrame, merged: DataFrame, inventory_table: str = INVENTORY, keep_orphans: bool = False) -> DataFrame:
     """The inventory's entities that ``merged`` has a row for, with their prefixed columns before the merged ones."""
     inv = inventory.select("entity_id", *prefixed(inventory, inventory_table, exclude=["entity_id"]))
-    profile = inv.join(merged, "entity_id", "inner")
-    if keep_orphans:
-        profile = profile.unionByName(merged.where(F.col("entity_id").isNull()), allowMissingColumns=True)
+    if keep_orphans:  # one join for both, as a union would merge the records twice
+        profile = (merged.join(inv.withColumn("_listed", F.lit(True)), "entity_id", "left")
+                   .where(F.col("_listed") | F.col("entity_id").isNull()))
+    else:
+        profile = inv.join(merged, "entity_id", "inner")
     return profile.select(*inv.columns, *[c for c in merged.columns if c != "entity_id"])
 
 

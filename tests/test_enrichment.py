@@ -53,6 +53,16 @@ def test_orphans_are_one_row_on_request(spark):
         ("cooling", None)]
 
 
+def test_orphans_are_merged_with_the_linked_records(spark):
+    """Records are merged once for both: a second merge would shuffle all of them again."""
+    rows = dict(repairs=[("a", "door", 1), ("b", None, 2), ("c", "hinge", 3), (None, "lock", 4)], readings=[("a", 5, None)],
+                links=[("m1", V.REPAIRS, "a"), ("m1", V.REPAIRS, "gone"), ("unlisted", V.REPAIRS, "a")])
+    both = profile(spark, options={"keep_orphans": True}, **rows)
+    got = {r["entity_id"]: tuple(r)[-4:] for r in both.collect()}
+    assert got == {"m1": ("door", 1, None, None), None: ("hinge", 2, 5, None)}
+    assert both._jdf.queryExecution().optimizedPlan().toString().count("min_by(repair_order_cost") == 1
+
+
 def test_columns_are_chosen_one_by_one(spark):
     rows = dict(repairs=[("a", None, 10), ("b", "hinge", 20)], links=[("m1", V.REPAIRS, "b"), ("m1", V.REPAIRS, "a")])
     got = profile(spark, **rows).first()
