@@ -5,7 +5,9 @@ posting lists of about LIST vectors. A graph of neighbouring centres, held in me
 finds the lists near a vector. Vectors at a boundary go to several lists; a query reads the
 lists with the closest centres, and compares itself with all their vectors exactly. How many
 it reads is measured in each run: a sample of queries is compared with all vectors, and as
-many lists are read as find RECALL of the sample's true neighbours.
+many lists are read as find RECALL of the sample's true neighbours. The closest lists are
+read first. Later ones return only what beats the top list found until then, so a query gets
+a few rows from each step and not a top list from every posting list.
 
 Inner products become distances by one more coordinate, which gives all vectors the same
 length. Equal vectors are one entry with its smallest ids, all that a top list can hold.
@@ -33,6 +35,8 @@ NEAR_VECTOR, COPIES = 1.05, 4
 RECALL, SAMPLE_QUERIES = 0.97, 256
 #: Lists that a query reads at least, so that its top list fills.
 LEAST_READS = 8
+#: How many times as many lists have been read after each step as before it.
+STEP = 4
 #: Neighbours of a centre in the graph (as many again are drawn at random), and vectors or queries compared at once.
 DEGREE, BLOCK = 16, 2048
 
@@ -115,11 +119,15 @@ def usable_vectors(vectors: DataFrame) -> DataFrame:
 
 
 def closest(vectors: pd.DataFrame, queries: pd.DataFrame, k: int) -> list[tuple[int, int, int, float]]:
-    """(query's place, vector's place, id, score) of the ``k`` + 1 best ids for each query, exactly."""
+    """(query's place, vector's place, id, score) of the ``k`` + 1 best ids for each query, exactly.
+
+    Queries may have a ``least`` score, below which nothing is returned.
+    """
     scores = np.stack(queries["vector"]) @ np.stack(vectors["vector"]).T
     ids, out = vectors["ids"].to_list(), []
+    least = queries["least"].to_numpy() if "least" in queries else np.full(len(queries), -np.inf)
     for q, score in enumerate(scores):
-        edge = np.partition(score, -k - 1)[-k - 1] if len(score) > k else -np.inf
+        edge = max(least[q], np.partition(score, -k - 1)[-k - 1] if len(score) > k else -np.inf)
         found = sorted((-score[i], v, i) for i in np.flatnonzero(score >= edge) for v in ids[i])[:k + 1]
         out += [(q, i, v, -s) for s, v, i in found]
     return out
@@ -149,6 +157,37 @@ def lists_to_read(placed: DataFrame, sample: pd.DataFrame, centres: Centres, k:
     return max(LEAST_READS, int(reads[int(np.ceil(RECALL * len(reads))) - 1])) if len(reads) else LEAST_READS
 
 
+def compared(placed: DataFrame, queries: DataFrame, centres: Centres, first: int, last: int, k: int) -> DataFrame:
+    """(key, vec_id, score) of the best vectors for each query in its lists from place ``first`` to ``last`` by closeness.
+
+    ``placed`` has all vectors with their ``lists``; ``queries`` has ``key``, ``vector`` and the ``least`` score to return.
+    """
+    def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for lo in range(0, batch.num_rows, BLOCK):
+                part = batch.slice(lo, BLOCK)
+                lists = centres.by_closeness(np.array(part["vector"].to_pylist(), np.float64))[:, first:last]
+                row = pa.array(np.repeat(np.arange(len(lists)), lists.shape[1]))
+                yield pa.RecordBatch.from_arrays([pa.array(lists.ravel()), *(c.take(row) for c in part.columns)], ["list", *part.schema.names])
+
+    postings = placed.select(F.explode("lists").alias("list"), "ids", "vector", "key")
+    probes = stored(queries.mapInArrow(choose, "list long, key string, vector array<double>, least double"))
+    # Long lists and lists with many queries are cut into blocks that meet pairwise.
+    blocks = lambda df, name: df.groupBy("list").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias(name))
+    cut = stored(blocks(postings, "p").join(blocks(probes, "q"), "list"))
+    parts = lambda n: F.explode(F.sequence(F.lit(0), F.col(n) - 1))
+    own = lambda n: F.pmod(F.xxhash64("key"), F.col(n)).cast("int")
+    postings = postings.join(cut, "list").withColumn("of_p", own("p")).withColumn("of_q", parts("q")).drop("p", "q", "key")
+    probes = probes.join(cut, "list").withColumn("of_q", own("q")).withColumn("of_p", parts("p")).drop("p", "q")
+
+    def best(lists: pd.DataFrame, queries: pd.DataFrame) -> pd.DataFrame:
+        found = closest(lists, queries, k) if len(lists) and len(queries) else []
+        return pd.DataFrame([(queries["key"].iat[q], v, s) for q, _, v, s in found], columns=["key", "vec_id", "score"])
+
+    return (postings.groupBy("list", "of_p", "of_q").cogroup(probes.groupBy("list", "of_p", "of_q"))
+            .applyInPandas(best, "key string, vec_id long, score double"))
+
+
 def nearest_neighbours(vectors: DataFrame, every: int = 20, k: int = 20) -> DataFrame:
     """The ``k`` nearest found of every row of ``vectors`` (``vec_id``, ``embedding``) whose id is divisible by ``every``.
 
@@ -179,40 +218,25 @@ def nearest_neighbours(vectors: DataFrame, every: int = 20, k: int = 20) -> Data
                 yield pa.RecordBatch.from_arrays([pa.array([row[n] for row, n in zip(lists, near)], pa.list_(pa.int64())), *part.columns],
                                                  ["lists", *part.schema.names])
 
-    asked = distinct.join(queries.groupBy("key").agg(F.min("query_id").alias("query_id")), "key").select("key", "query_id", "vector")
+    asked = stored(distinct.join(queries.groupBy("key").agg(F.min("query_id").alias("query_id")), "key").select("key", "query_id", "vector"))
     placed = stored(distinct.mapInArrow(place, "lists array<long>, key string, ids array<long>, vector array<double>"))
     reads = lists_to_read(placed, asked.orderBy("key").limit(SAMPLE_QUERIES).toPandas(), centres, k)
 
-    def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for lo in range(0, batch.num_rows, BLOCK):
-                part = batch.slice(lo, BLOCK)
-                lists = centres.by_closeness(np.array(part["vector"].to_pylist(), np.float64))[:, :reads]
-                row = pa.array(np.repeat(np.arange(len(lists)), lists.shape[1]))
-                yield pa.RecordBatch.from_arrays([pa.array(lists.ravel()), *(c.take(row) for c in part.columns)], ["list", *part.schema.names])
-
-    postings = placed.select(F.explode("lists").alias("list"), "key", "ids", "vector")
-    probes = stored(asked.select("key", "vector").mapInArrow(choose, "list long, key string, vector array<double>"))
-    # Long lists and lists with many queries are cut into blocks that meet pairwise.
-    blocks = lambda df, name: df.groupBy("list").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias(name))
-    cut = stored(blocks(postings, "p").join(blocks(probes, "q"), "list"))
-    parts = lambda n: F.explode(F.sequence(F.lit(0), F.col(n) - 1))
-    own = lambda n: F.pmod(F.xxhash64("key"), F.col(n)).cast("int")
-    postings = postings.join(cut, "list").withColumn("of_p", own("p")).withColumn("of_q", parts("q")).drop("p", "q")
-    probes = probes.join(cut, "list").withColumn("of_q", own("q")).withColumn("of_p", parts("p")).drop("p", "q")
-
-    def best(lists: pd.DataFrame, queries: pd.DataFrame) -> pd.DataFrame:
-        found = closest(lists, queries, k) if len(lists) and len(queries) else []
-        return pd.DataFrame([(queries["key"].iat[q], v, s) for q, _, v, s in found], columns=["key", "vec_id", "score"])
-
-    found = (postings.groupBy("list", "of_p", "of_q").cogroup(probes.groupBy("list", "of_p", "of_q"))
-             .applyInPandas(best, "key string, vec_id long, score double"))
-    # The same pair from two lists may differ in the last bit of its score.
-    found = found.groupBy("key", "vec_id").agg(F.max("score").alias("score"))
-    order = [F.desc("score"), "vec_id"]
-    top = stored(found.withColumn("place", F.row_number().over(Window.partitionBy("key").orderBy(*order)))
-                 .where(F.col("place") <= k + 1))
-    rank = F.row_number().over(Window.partitionBy("query_id").orderBy(*order))
+    top, first = None, 0
+    while first < reads:
+        last = min(reads, max(LEAST_READS, first * STEP))
+        least = F.lit(float("-inf"))
+        if top is not None:
+            full = top.groupBy("key").agg(F.min("score").alias("least"), F.count("*").alias("n")).where(F.col("n") > k).drop("n")
+            least = F.coalesce("least", least)
+        probes = (asked if top is None else asked.join(full, "key", "left")).select("key", "vector", least.alias("least"))
+        found = compared(placed, probes, centres, first, last, k)
+        # The same pair from two lists may differ in the last bit of its score.
+        found = (found if top is None else found.unionByName(top)).groupBy("key", "vec_id").agg(F.max("score").alias("score"))
+        best = Window.partitionBy("key").orderBy(F.desc("score"), "vec_id")
+        top = stored(found.withColumn("place", F.row_number().over(best)).where(F.col("place") <= k + 1).drop("place"))
+        first = last
+    rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
     return (queries.join(top, "key").where("query_id != vec_id").withColumn("rank", rank).where(F.col("rank") <= k)
             .select("query_id", "rank", "vec_id", "score"))
 

@@ -1,6 +1,7 @@
 """Mixing, packing and nearest neighbours over small rows made up for the tests."""
 
 import numpy as np
+import pandas as pd
 
 from corpus_pipeline import drop_near_duplicates
 from rulecast.llm import neighbours
@@ -89,3 +90,11 @@ def test_one_row_of_each_group_of_near_duplicates_stays(spark):
             (None, text("d"), "x"), (4, None, "x")]
     got = drop_near_duplicates(spark, spark.createDataFrame(rows, DOCS), "").collect()
     assert sorted(map(str, map(tuple, got))) == sorted(map(str, [rows[i] for i in (0, 2, 3, 6, 7)]))
+
+
+def test_later_lists_return_only_what_beats_the_top_list():
+    vectors = pd.DataFrame({"ids": [[1], [2, 5], [3], [4]], "vector": [[1.0], [2.0], [3.0], [4.0]]})
+    queries = pd.DataFrame({"vector": [[1.0], [1.0], [1.0]], "least": [-np.inf, 2.0, 9.0]})
+    assert neighbours.closest(vectors, queries, k=2) == [(0, 3, 4, 4.0), (0, 2, 3, 3.0), (0, 1, 2, 2.0),
+                                                         (1, 3, 4, 4.0), (1, 2, 3, 3.0), (1, 1, 2, 2.0)]
+    assert len(neighbours.closest(vectors, queries.assign(least=3.0), k=2)) == 6
